@@ -18,7 +18,7 @@ def hour(c: Column) -> Column:
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
-    return F.timestampdiff("MICROSECOND", start, end)
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:

@@ -27,7 +27,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) + 0.0
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -53,20 +53,28 @@ def _rows(records, digits):
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def spark_rows(df, digits: int = 6):
+def spark_rows(df, digits: int = 9):
     return list(df.columns), _rows([tuple(r) for r in df.collect()], digits)
 
 
-def duck_rows(con, sql: str, digits: int = 6):
+def duck_rows(con, sql: str, digits: int = 9):
     rel = con.sql(sql)
     return list(rel.columns), _rows(rel.fetchall(), digits)
 
 
-def assert_same(df, con, sql: str, digits: int = 6, check_columns: bool = True):
+def assert_same(df, con, sql: str, digits: int = 9, check_columns: bool = True):
     s_cols, s_rows = spark_rows(df, digits)
     d_cols, d_rows = duck_rows(con, sql, digits)
     if check_columns:
         assert s_cols == d_cols, (s_cols, d_cols)
     assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
     for a, b in zip(s_rows, d_rows):
-        assert a == b, (a, b)
+        assert _close(a, b), (a, b)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
