@@ -163,3 +163,112 @@ SELECT {group}, CAST(x.exposed_impressions AS BIGINT) AS exposed_impressions,
        x.voted_users / x.exposed_impressions AS avg_votes_per_impression
 FROM exposed x JOIN joined y USING ({group})
 """
+
+
+# ------------------------------------------------------------ reports over the measures
+
+MEAN_MEASURES = ["exposed_impressions", "voted_users", "skipped_users", "vote_count",
+                 "point_used_count", "point_used_total", "point_used_avg", "point_gain_count",
+                 "point_gain_total", "vote_rate", "skip_rate", "point_used_rate"]
+
+
+def _one_row_per_text(m: DataFrame) -> DataFrame:
+    """Keep, per question text, the row with the lowest question id."""
+    from ..operators.ranking import first_per_key
+    return first_per_key(m, ["question_text"], [F.asc("question_id")])
+
+
+def category_summary(m: DataFrame) -> DataFrame:
+    """Questions per category before and after de-duplicating texts, and means."""
+    before = m.groupBy("category_nlp").agg(F.count(F.lit(1)).alias("questions_all"))
+    after = _one_row_per_text(m).groupBy("category_nlp").agg(
+        F.count(F.lit(1)).alias("questions_distinct"),
+        *[F.bround(F.avg(c), 2).alias(f"mean_{c}") for c in MEAN_MEASURES])
+    return before.join(after, before["category_nlp"].eqNullSafe(after["category_nlp"])).select(
+        before["category_nlp"], "questions_all", "questions_distinct",
+        *[f"mean_{c}" for c in MEAN_MEASURES])
+
+
+def top_questions_per_category(m: DataFrame, n: int = 5) -> DataFrame:
+    from ..operators.ranking import top_n_per_group
+    ranked = top_n_per_group(_one_row_per_text(m.where(F.col("category_nlp").isNotNull())),
+                             ["category_nlp"], [F.desc("voted_users"), F.asc("question_id")], n)
+    return ranked.select("category_nlp", "rank", "question_id", "question_text", "voted_users")
+
+
+def top_bottom_category_mix(m: DataFrame, k: int = 10) -> DataFrame:
+    from ..operators.ranking import top_n
+    top = top_n(m, [F.desc("voted_users"), F.asc("question_id")], k).select(
+        F.lit("top").alias("side"), "category_nlp")
+    bottom = top_n(m, [F.asc("voted_users"), F.asc("question_id")], k).select(
+        F.lit("bottom").alias("side"), "category_nlp")
+    return (top.unionByName(bottom).groupBy("side", "category_nlp")
+            .agg(F.count(F.lit(1)).alias("questions")))
+
+
+def label_overview(m: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
+    """Distinct texts per category and up to ``n`` example texts.
+
+    Examples are the texts with the smallest seeded hash, so the same input
+    always shows the same examples.
+    """
+    from ..operators.ranking import top_n_per_group
+    texts = m.select("category_nlp", "question_text").distinct()
+    counts = texts.groupBy("category_nlp").agg(F.count(F.lit(1)).alias("texts"))
+    picked = top_n_per_group(texts.withColumn("__h", F.xxhash64(F.lit(seed), "question_text")),
+                             ["category_nlp"], [F.col("__h"), F.col("question_text")], n)
+    examples = picked.groupBy("category_nlp").agg(
+        F.array_sort(F.collect_list("question_text")).alias("examples"))
+    return counts.join(examples, counts["category_nlp"].eqNullSafe(examples["category_nlp"])).select(
+        counts["category_nlp"], "texts", "examples")
+
+
+def category_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Questions per category and mean question measures."""
+    return category_summary(metrics_alltime_from(RawTables(spark, root)))
+
+
+def top_questions_per_category_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five questions with most voting users per category."""
+    return top_questions_per_category(metrics_alltime_from(RawTables(spark, root)))
+
+
+def top_bottom_category_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Categories among the ten most and ten least voted questions."""
+    return top_bottom_category_mix(metrics_alltime_from(RawTables(spark, root)))
+
+
+def label_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    """Size of each question category with example texts."""
+    return label_overview(metrics_alltime_from(RawTables(spark, root)))
+
+
+# Statements over a table ``question_metrics_alltime`` of the measures; the
+# tests run them over a written copy of the Spark result.
+CATEGORY_SUMMARY_SQL = f"""
+WITH m AS (SELECT * FROM question_metrics_alltime),
+d AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY question_text ORDER BY question_id) = 1),
+b AS (SELECT category_nlp, count(*) AS questions_all FROM m GROUP BY 1),
+a AS (SELECT category_nlp, count(*) AS questions_distinct,
+             {", ".join(f"round_even(avg({c}), 2) AS mean_{c}" for c in MEAN_MEASURES)}
+      FROM d GROUP BY 1)
+SELECT b.category_nlp, questions_all, questions_distinct, {", ".join(f"mean_{c}" for c in MEAN_MEASURES)}
+FROM b JOIN a ON b.category_nlp IS NOT DISTINCT FROM a.category_nlp
+"""
+
+TOP_QUESTIONS_PER_CATEGORY_SQL = """
+WITH d AS (SELECT * FROM question_metrics_alltime WHERE category_nlp IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY question_text ORDER BY question_id) = 1),
+r AS (SELECT category_nlp, CAST(row_number() OVER (PARTITION BY category_nlp
+             ORDER BY voted_users DESC, question_id) AS INTEGER) AS rank, question_id, question_text, voted_users
+      FROM d)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+TOP_BOTTOM_CATEGORY_MIX_SQL = """
+WITH t AS (SELECT 'top' AS side, category_nlp FROM question_metrics_alltime
+           ORDER BY voted_users DESC, question_id LIMIT 10),
+b AS (SELECT 'bottom' AS side, category_nlp FROM question_metrics_alltime
+      ORDER BY voted_users, question_id LIMIT 10)
+SELECT side, category_nlp, count(*) AS questions FROM (SELECT * FROM t UNION ALL SELECT * FROM b) GROUP BY ALL
+"""

@@ -932,3 +932,28 @@ def votes_of_local_day_sql(day: str) -> str:
 QUESTION_TEXT_SEARCH_SQL = r"""
 SELECT id, question_text FROM questions WHERE regexp_matches(question_text, '\?\s*$')
 """
+
+
+def daily_voter_sketches(votes: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per day: exact votes and mergeable HLL sketches of voters and chosen users.
+
+    Sketches of several days merge with ``hll_union_agg`` for dashboard
+    ranges; partial sketches merge across partitions, so no day's ids are
+    gathered. Small sketches hold their ids' hashes exactly (list mode).
+    """
+    return votes.groupBy(F.to_date("created_at").alias("ds")).agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.hll_sketch_agg("user_id", lg_k).alias("voter_sketch"),
+        F.hll_sketch_agg("chosen_user_id", lg_k).alias("chosen_sketch"))
+
+
+def daily_voters_approx(votes: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct voters and chosen users per day (about 0.8% error at lg_k 14)."""
+    return daily_voter_sketches(votes, lg_k).select(
+        "ds", "votes", F.hll_sketch_estimate("voter_sketch").alias("voters"),
+        F.hll_sketch_estimate("chosen_sketch").alias("chosen_users"))
+
+
+def daily_voters_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct voters and chosen users per day."""
+    return daily_voters_approx(RawTables(spark, root).vote_records)
