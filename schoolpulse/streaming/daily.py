@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from ..sources.raw import table_path
 from ..sources.schemas import RAW_SCHEMAS
 
 
@@ -31,11 +30,18 @@ def _key(root: str) -> str:
     return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
 
 
-def raw_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A raw table's Parquet files as a stream, read with the declared schema."""
+def raw_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None,
+               file_glob: str | None = None) -> DataFrame:
+    """A folder of a raw table's Parquet files as a stream, with the declared schema.
+
+    ``file_glob`` selects the table's files when the folder holds other
+    tables too (new files matching it are picked up as they arrive).
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
 
 
@@ -60,7 +66,7 @@ def daily_vote_counts_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Votes and distinct voters per day and question, maintained by a stream."""
     base = shared_dir(spark, "streams", _key(root), "daily_vote_counts")
     out = f"{base}/result"
-    run_daily_vote_counts(raw_stream(spark, table_path(root, "vote_records"), "vote_records"),
+    run_daily_vote_counts(raw_stream(spark, root, "vote_records", file_glob="vote_records*.parquet"),
                           out, f"{base}/checkpoint")
     return spark.read.parquet(out).select("ds", "question_id", "votes", "voters")
 
@@ -97,7 +103,7 @@ def point_flow_daily_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily ledger gains and spends, repeated deliveries counted once."""
     base = shared_dir(spark, "streams", _key(root), "point_flow_daily")
     inc = f"{base}/increments"
-    run_point_flow(raw_stream(spark, table_path(root, "point_history"), "point_history"),
+    run_point_flow(raw_stream(spark, root, "point_history", file_glob="point_history*.parquet"),
                    inc, f"{base}/checkpoint")
     return point_flow_daily(spark.read.parquet(inc).drop("batch"))
 
