@@ -17,15 +17,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_VERIFIED: set[tuple[str, str]] = set()
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table and project it onto its declared columns.
 
     Raises ``SchemaMismatch`` when a required column is missing or typed
     differently. Only declared columns are selected, so Parquet reads just
-    those (and Catalyst prunes further for narrower queries).
+    those (and Catalyst prunes further for narrower queries). A path is
+    checked against the files' own schema once per application; later reads
+    apply the declared schema directly and skip footer inference.
     """
     declared = RAW_SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    key = (spark.sparkContext.applicationId, path)
+    if key in _VERIFIED:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
     found = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
@@ -36,6 +45,7 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
                             f"expected {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+    _VERIFIED.add(key)
     return df.select(*declared.fieldNames())
 
 
