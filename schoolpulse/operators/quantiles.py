@@ -2,8 +2,10 @@
 
 Values are first reduced to a histogram of distinct values per group, so a
 group holding a third of all rows shrinks to its distinct values before any
-per-group step. Cumulative counts over the sorted distinct values locate the
-order statistics at floor(p*(n-1)) and ceil(p*(n-1)), which are interpolated.
+per-group step; the running counts are then computed range by range, so even
+a group with very many distinct values is spread over many tasks. Cumulative
+counts over the sorted distinct values locate the order statistics at
+floor(p*(n-1)) and ceil(p*(n-1)), which are interpolated.
 """
 
 from __future__ import annotations
@@ -21,29 +23,28 @@ def value_histogram(df: DataFrame, value: str, group: list[str] | None = None) -
             .agg(F.count(F.lit(1)).alias("__w")))
 
 
-def _grouped_cumulative(hist: DataFrame, group: list[str]) -> DataFrame:
-    """Running counts over each group's sorted distinct values."""
-    w = Window.partitionBy(*group).orderBy("__v")
-    return (hist.withColumn("__hi", F.sum("__w").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("__lo", F.col("__hi") - F.col("__w"))
-            .withColumn("__n", F.sum("__w").over(Window.partitionBy(*group))))
+def _cumulative(hist: DataFrame, group: list[str]) -> DataFrame:
+    """Running counts over each group's sorted distinct values.
 
-
-def _global_cumulative(hist: DataFrame) -> DataFrame:
-    """Running counts over all distinct values without a single-task window.
-
-    The histogram is range-partitioned on the value and checkpointed; running
-    counts are taken inside each range and shifted by the totals of the ranges
-    before it (one row per range, broadcast).
+    No group is gathered into one task: the histogram is range-partitioned
+    on (group, value) and checkpointed, running counts are taken inside each
+    range, and each (range, group) piece is shifted by the totals of the same
+    group's pieces in earlier ranges. The offsets table has at most one row
+    per range and group boundary; without groups it is one row per range and
+    is broadcast.
     """
-    ranged = range_sorted(hist, [F.col("__v")]).withColumn("__pid", F.spark_partition_id())
-    totals = ranged.groupBy("__pid").agg(F.sum("__w").alias("__pw"))
+    ranged = (range_sorted(hist, [*[F.col(g) for g in group], F.col("__v")])
+              .withColumn("__pid", F.spark_partition_id()))
+    keys = ["__pid", *group]
+    totals = ranged.groupBy(*keys).agg(F.sum("__w").alias("__pw"))
     offsets = totals.select(
-        "__pid", (F.sum("__pw").over(Window.orderBy("__pid")) - F.col("__pw")).alias("__off"),
-        F.sum("__pw").over(Window.partitionBy()).alias("__n"))
-    w = Window.partitionBy("__pid").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+        *keys, (F.sum("__pw").over(Window.partitionBy(*group).orderBy("__pid")) - F.col("__pw")).alias("__off"),
+        F.sum("__pw").over(Window.partitionBy(*group)).alias("__n"))
+    if not group:
+        offsets = F.broadcast(offsets)
+    w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
     return (ranged.withColumn("__run", F.sum("__w").over(w))
-            .join(F.broadcast(offsets), "__pid")
+            .join(offsets, keys)
             .withColumn("__hi", F.col("__run") + F.col("__off"))
             .withColumn("__lo", F.col("__hi") - F.col("__w")))
 
@@ -57,7 +58,7 @@ def quantiles(df: DataFrame, value: str, probs: list[float], group: list[str] |
     group = group or []
     names = names or [f"q{int(round(p * 100))}" for p in probs]
     hist = value_histogram(df, value, group)
-    cum = _grouped_cumulative(hist, group) if group else _global_cumulative(hist)
+    cum = _cumulative(hist, group)
     # Order statistic k (0-based) is the value whose [lo, hi) range covers k.
     aggs = []
     for p, name in zip(probs, names):
