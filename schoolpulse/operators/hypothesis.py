@@ -14,10 +14,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .quantiles import quantiles
+from .quantiles import quantiles, running_counts
 
 ALPHA = 0.05
 
@@ -49,14 +49,16 @@ def kruskal_wallis(long: DataFrame) -> DataFrame:
     """Tie-corrected H and chi-squared p-value per metric.
 
     ``long`` holds (metric, group, value). Mid-ranks come from running counts
-    over each metric's distinct values, so ties share their mean rank.
+    over each metric's distinct values (computed range by range, so a metric
+    with many distinct values is not gathered in one task); ties share their
+    mean rank.
     """
     cnt = (long.where(F.col("value").isNotNull())
            .groupBy("metric", "group", "value").agg(F.count(F.lit(1)).alias("c")))
-    per_value = cnt.groupBy("metric", "value").agg(F.sum("c").alias("t"))
-    w = Window.partitionBy("metric").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranks = per_value.withColumn("cum", F.sum("t").over(w)).select(
-        "metric", "value", "t", (F.col("cum") - (F.col("t") - 1) / 2.0).alias("midrank"))
+    per_value = cnt.groupBy("metric", F.col("value").alias("__v")).agg(F.sum("c").alias("__w"))
+    ranks = running_counts(per_value, ["metric"]).select(
+        "metric", F.col("__v").alias("value"), F.col("__w").alias("t"),
+        (F.col("__hi") - (F.col("__w") - 1) / 2.0).alias("midrank"))
     ties = ranks.groupBy("metric").agg(
         F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t")).alias("tie"))
     per_group = (cnt.join(ranks.select("metric", "value", "midrank"), ["metric", "value"])

@@ -23,9 +23,13 @@ def value_histogram(df: DataFrame, value: str, group: list[str] | None = None) -
             .agg(F.count(F.lit(1)).alias("__w")))
 
 
-def _cumulative(hist: DataFrame, group: list[str]) -> DataFrame:
+def running_counts(hist: DataFrame, group: list[str]) -> DataFrame:
     """Running counts over each group's sorted distinct values.
 
+    ``hist`` holds the group columns, ``__v`` (value) and ``__w`` (count);
+    the result adds ``__lo`` and ``__hi``, the counts before and through
+    each value, and ``__n``, the group's total.
+
     No group is gathered into one task: the histogram is range-partitioned
     on (group, value) and checkpointed, running counts are taken inside each
     range, and each (range, group) piece is shifted by the totals of the same
@@ -58,7 +62,7 @@ def quantiles(df: DataFrame, value: str, probs: list[float], group: list[str] |
     group = group or []
     names = names or [f"q{int(round(p * 100))}" for p in probs]
     hist = value_histogram(df, value, group)
-    cum = _cumulative(hist, group)
+    cum = running_counts(hist, group)
     # Order statistic k (0-based) is the value whose [lo, hi) range covers k.
     aggs = []
     for p, name in zip(probs, names):
