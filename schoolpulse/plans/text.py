@@ -186,19 +186,17 @@ def cluster_texts(vectors: DataFrame, text_col: str = "question", vec_col: str =
     """
     from pyspark import StorageLevel
 
-    from ..operators.clustering import kmeans, silhouette
+    from ..operators.clustering import kmeans_fits, label_by_size, silhouette
 
     dim = len(vectors.select(vec_col).first()[0])
     cols = [f"e{i}" for i in range(dim)]
     wide = vectors.select(text_col, *[F.col(vec_col)[i].cast("double").alias(c)
                                       for i, c in enumerate(cols)])
     wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-    distinct = wide.select(*cols).distinct().count()
+    fits = kmeans_fits(wide, cols, ks, seed)
     best = None
-    for k in ks:
-        if k > distinct:
-            break
-        labelled = kmeans(wide, cols, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    for k in sorted(fits):
+        labelled = label_by_size(wide, cols, fits[k])
         score = silhouette(labelled, cols, "cluster").first()["silhouette"]
         if best is None or score > best[0]:
             best = (score, k, labelled)
