@@ -36,16 +36,26 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, upper, upper.lower())))
 
 
-def keep_listed(docs: DataFrame, kept: DataFrame, key: list[str]) -> DataFrame:
-    """One row of ``docs`` for every row of ``kept`` with the same ``key`` (nulls match).
+def keep_listed(docs: DataFrame, kept: DataFrame, key: list[str], once: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``kept`` (nulls match nulls).
 
-    Of repeated rows with an equal key, one stays. ``docs`` must hold the key
-    columns; the caller drops those it added.
+    Of repeated rows with an equal key one stays, or all if not ``once``.
     """
     listed = kept.select(*(F.col(k).alias(f"__kept_{k}") for k in key))
     same = F.lit(True)
     for k in key:
         same = same & docs[k].eqNullSafe(F.col(f"__kept_{k}"))
+    found = docs.join(listed, same, "left_semi")
+    if not once:
+        return found
     one = Window.partitionBy(*key).orderBy(*key)
-    return (docs.join(listed, same, "left_semi")
-            .withColumn("__copy", F.row_number().over(one)).where("__copy = 1").drop("__copy"))
+    return found.withColumn("__copy", F.row_number().over(one)).where("__copy = 1").drop("__copy")
+
+
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if there are fewer: those with the lowest key hashes.
+
+    The same rows come back on every run.
+    """
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(F.lit(7), key), F.lit(1 << 30)) < int(share * (1 << 30)))

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import keep_listed, read_table, settled
@@ -32,9 +32,11 @@ from .components import connected_components
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 PERCENT = 85
-# Signature agreement below which a pair isn't compared in full: four standard
-# deviations of a hundred hashes under the least similarity of a link.
+# Signatures keep a byte and a bit of each minimum. A pair isn't compared in full
+# if fewer bytes agree, or more bits differ, than at the least similarity of a
+# link, by four standard deviations.
 SLACK = 15
+BITS_APART = 18
 
 _draw = np.random.default_rng(20)
 _odd = lambda n: _draw.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -84,13 +86,15 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         full = np.array([len(s) > 0 for s in sets], bool)
         minima = np.array([signature(s) for s in sets if len(s)], np.uint64).reshape(-1, BANDS, ROWS)
         bands = _scrambled((minima * _BAND_MIX).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-        marks = (minima.reshape(len(minima), -1) >> np.uint64(56)).astype(np.uint8).view(np.int8)
+        mixed = _scrambled(minima.reshape(len(minima), -1))
+        marks = mixed.astype(np.uint8).view(np.int8)
+        bits = np.packbits(np.pad((mixed >> np.uint64(63)).astype(bool), ((0, 0), (0, -BANDS * ROWS % 64))), axis=1)
         prints = [[int(_scrambled(s * m).sum(dtype=np.uint64).view(np.int64)) for m in _SET_MIX] if len(s) else [None] * 2
                   for s in sets]
         out = pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in sets],
                             "print_1": pd.array([p[0] for p in prints], "Int64"),
                             "print_2": pd.array([p[1] for p in prints], "Int64")})
-        for name, values in (("bands", bands.view(np.int64)), ("marks", marks)):
+        for name, values in (("bands", bands.view(np.int64)), ("marks", marks), ("bits", bits.view(np.int64))):
             column = np.full(len(batch), None, object)
             column[full] = pd.Series(list(values), dtype=object).to_numpy()
             out[name] = column
@@ -107,19 +111,24 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([linked(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-def _agreement():
-    """Percentage of signature marks that two classes share."""
-    same = F.zip_with("marks_a", "marks_b", lambda x, y: (x == y).cast("int"))
-    return F.aggregate(same, F.lit(0), lambda n, x: n + x) * F.lit(100.0 / (BANDS * ROWS))
+def _signatures_agree() -> Column:
+    """Whether two signatures leave a link possible: first by bits, which is fast, then by bytes."""
+    apart = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(-(-BANDS * ROWS // 64)))
+    same = F.aggregate(F.zip_with("marks_a", "marks_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    return (apart <= BITS_APART) & (same * F.lit(100.0 / (BANDS * ROWS)) >= PERCENT - SLACK)
+
+
+def _side(df: DataFrame, end: str) -> DataFrame:
+    """``df`` for one end of a pair: its id as ``end``, other columns marked with it."""
+    return df.select(*(F.col(c).alias(end if c == "id" else f"{c}_{end}") for c in df.columns))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are near duplicates."""
-    side = lambda df, value, end: df.select(F.col("id").alias(end), F.col(value).alias(f"{value}_{end}"))
-    likely = (pairs.join(side(classes, "marks", "a"), "a").join(side(classes, "marks", "b"), "b")
-              .where(_agreement() >= PERCENT - SLACK).select("a", "b"))
+    likely = (pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b")
+              .where(_signatures_agree()).select("a", "b"))
     alike = F.pandas_udf(_alike, "boolean")
-    return (likely.join(side(texts, "text", "a"), "a").join(side(texts, "text", "b"), "b")
+    return (likely.join(_side(texts, "a"), "a").join(_side(texts, "b"), "b")
             .where(alike("text_a", "text_b")).select("a", "b"))
 
 
@@ -134,18 +143,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = settled(rows.mapInPandas(
-        _sketches, "id long, n_shingles long, print_1 long, print_2 long, bands array<long>, marks array<tinyint>"))
+        _sketches, "id long, n_shingles long, print_1 long, print_2 long, bands array<long>, marks array<tinyint>, "
+        "bits array<long>"))
     own = ["print_1", "print_2"]
     classes = sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy(*own).agg(F.min("id").alias("first"))
     ids = settled(sketches.select("id", "n_shingles", *own).join(classes, own, "left"))
     members = ids.where("first IS NOT NULL AND id IS NOT NULL").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    heads = (sketches.join(classes, own).where("id = first").select("id", "bands", "marks")
+    heads = (sketches.join(classes, own).where("id = first").select("id", "bands", "marks", "bits")
              .dropDuplicates(["id"]))
     banded = heads.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     buckets = settled(banded.join(shared, "bucket"))
     busy = buckets.select("id").distinct()
-    classes = settled(heads.select("id", "marks").join(busy, "id"))
+    classes = settled(heads.select("id", "marks", "bits").join(busy, "id"))
     texts = settled(rows.join(busy, "id").dropDuplicates(["id"]))
 
     links = settled(_confirmed(buckets.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b"))
@@ -173,14 +183,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _across(open_: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of one bucket in different components, but for pairs of two members
-    of other components than the bucket's largest and signatures that differ."""
+    """Pairs of one bucket that lie in different components and have like signatures."""
     marked = open_.select("bucket", "id", "component").join(classes, "id")
-    left = marked.select("bucket", F.col("id").alias("a"), F.col("component").alias("c"), F.col("marks").alias("marks_a"))
-    right = marked.select(F.col("bucket").alias("bucket_b"), F.col("id").alias("b"), F.col("component").alias("d"),
-                          F.col("marks").alias("marks_b"))
-    return (left.join(right, (F.col("bucket") == F.col("bucket_b")) & (F.col("c") < F.col("d"))
-                      & (_agreement() >= PERCENT - SLACK)).select("a", "b"))
+    a, b = _side(marked, "a"), _side(marked, "b")
+    return a.join(b, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b"))
+                  & _signatures_agree()).select("a", "b")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
