@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,25 +81,26 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text: set size, two hashes of the whole set, bands and signature (null without shingles)."""
     for batch in batches:
-        sets = [shingle_set(t) for t in batch["text"]]
-        full = np.array([len(s) > 0 for s in sets], bool)
+        sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
         minima = np.array([signature(s) for s in sets if len(s)], np.uint64).reshape(-1, BANDS, ROWS)
         bands = _scrambled((minima * _BAND_MIX).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
         mixed = _scrambled(minima.reshape(len(minima), -1))
-        marks = mixed.astype(np.uint8).view(np.int8)
         bits = np.packbits(np.pad((mixed >> np.uint64(63)).astype(bool), ((0, 0), (0, -BANDS * ROWS % 64))), axis=1)
-        prints = [[int(_scrambled(s * m).sum(dtype=np.uint64).view(np.int64)) for m in _SET_MIX] if len(s) else [None] * 2
-                  for s in sets]
-        out = pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in sets],
-                            "print_1": pd.array([p[0] for p in prints], "Int64"),
-                            "print_2": pd.array([p[1] for p in prints], "Int64")})
-        for name, values in (("bands", bands.view(np.int64)), ("marks", marks), ("bits", bits.view(np.int64))):
-            column = np.full(len(batch), None, object)
-            column[full] = pd.Series(list(values), dtype=object).to_numpy()
-            out[name] = column
-        yield out
+        prints = [np.array([_scrambled(s * m).sum(dtype=np.uint64) for m in _SET_MIX], np.uint64).view(np.int64)
+                  for s in sets if len(s)]
+
+        def lists(values, kind: pa.DataType) -> pa.Array:
+            found = iter(values)
+            return pa.array([next(found) if len(s) else None for s in sets], pa.list_(kind))
+
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), lists(prints, pa.int64()),
+             lists(bands.view(np.int64), pa.int64()), lists(mixed.astype(np.uint8).view(np.int8), pa.int8()),
+             lists(bits.view(np.int64), pa.int64())],
+            names=["id", "n_shingles", "print", "bands", "marks", "bits"])
 
 
 def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -142,14 +144,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and are kept. Rows that repeat an id count as one document for links.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = settled(rows.mapInPandas(
-        _sketches, "id long, n_shingles long, print_1 long, print_2 long, bands array<long>, marks array<tinyint>, "
-        "bits array<long>"))
-    own = ["print_1", "print_2"]
-    classes = sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy(*own).agg(F.min("id").alias("first"))
-    ids = settled(sketches.select("id", "n_shingles", *own).join(classes, own, "left"))
+    sketches = settled(rows.mapInArrow(_sketches, "id long, n_shingles long, print array<long>, "
+                                       "bands array<long>, marks array<tinyint>, bits array<long>"))
+    classes = sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("print").agg(F.min("id").alias("first"))
+    ids = settled(sketches.select("id", "n_shingles", "print").join(classes, "print", "left"))
     members = ids.where("first IS NOT NULL AND id IS NOT NULL").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    heads = (sketches.join(classes, own).where("id = first").select("id", "bands", "marks", "bits")
+    heads = (sketches.join(classes, "print").where("id = first").select("id", "bands", "marks", "bits")
              .dropDuplicates(["id"]))
     banded = heads.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")

@@ -21,7 +21,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
@@ -38,6 +38,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _WIDE_GAP = re.compile(r" \s|\s ")
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
            "offset long, part long, open boolean, ids binary")
+_ARROW = pa.schema([(c.split()[0], {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}[c.split()[1]])
+                    for c in _PIECES.split(", ")])
 
 
 class WordEncoder(dict):
@@ -104,12 +106,12 @@ class Packer:
                 if any(w is target for w in self.open):
                     self.open = [w for w in self.open if w is not target]
 
-    def rows(self, sequences: list, part: int, still_open: bool, keep_ids: bool) -> pd.DataFrame:
+    def rows(self, sequences: list, part: int, still_open: bool, keep_ids: bool) -> pa.RecordBatch:
         out = [(doc, start, n, zlib.crc32(ids), total, seq, offset, part, still_open,
                 ids if still_open or keep_ids else None)
                for _, seq, pieces in sequences for doc, start, n, total, offset, ids in pieces]
-        frame = pd.DataFrame(out, columns=[c.split()[0] for c in _PIECES.split(", ")])
-        return frame.astype({"doc_id": "Int64"})
+        columns = zip(*out) if out else [()] * len(_ARROW)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW)], schema=_ARROW)
 
     def take_closed(self) -> list:
         done, self.closed = self.closed, []
@@ -150,37 +152,37 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     if size & (size - 1):
         raise ValueError("size must be a power of two")
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder(vocabulary), TaskContext.get().partitionId()
         packer, end = Packer(size, most_open, _first_id(0, part)), array("I", [END_ID]).tobytes()
         for batch in batches:
-            for doc_id, text in zip(batch["id"].astype("Int64").astype(object), batch["text"]):
+            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("id", "text"))):
                 ids = (encoder.encode(text) if text else b"") + end
-                packer.add(None if doc_id is pd.NA else doc_id, 0, len(ids) // 4, ids)
+                packer.add(doc_id, 0, len(ids) // 4, ids)
             yield packer.rows(packer.take_closed(), part, False, keep_ids)
         yield packer.rows(packer.open, part, True, keep_ids)
 
     def merging(level: int, last: bool):
-        def merge(pieces: pd.DataFrame) -> pd.DataFrame:
-            part = int(pieces["part"].iloc[0])
+        def merge(pieces: pa.Table) -> pa.Table:
+            part = pieces.column("part")[0].as_py()
             packer = Packer(size, most_open, _first_id(level, part))
-            for row in pieces.sort_values(["sequence_id", "offset"]).itertuples():
-                packer.add(None if pd.isna(row.doc_id) else row.doc_id, row.start, row.doc_tokens, bytes(row.ids))
+            for row in pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist():
+                packer.add(row["doc_id"], row["start"], row["doc_tokens"], row["ids"])
             if last:
                 packer.cut_open()
-            return pd.concat([packer.rows(packer.take_closed(), part, False, keep_ids),
-                              packer.rows(packer.open, part, True, keep_ids)])
+            return pa.Table.from_batches([packer.rows(packer.take_closed(), part, False, keep_ids),
+                                          packer.rows(packer.open, part, True, keep_ids)])
         return merge
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    pieces = settled(rows.mapInPandas(pack, _PIECES))
+    pieces = settled(rows.mapInArrow(pack, _PIECES))
     packed = pieces.where("NOT open")
     parts = (pieces.agg(F.max("part")).first()[0] or 0) + 1
     level = 0
     while level == 0 or parts > 1:
         level, parts = level + 1, -(-parts // MERGED)
         groups = pieces.where("open").withColumn("part", F.expr(f"part div {MERGED}")).groupBy("part")
-        pieces = settled(groups.applyInPandas(merging(level, parts == 1), _PIECES))
+        pieces = settled(groups.applyInArrow(merging(level, parts == 1), _PIECES))
         packed = packed.union(pieces.where("NOT open"))
     columns = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids]
     return packed.select(F.col("doc_id").alias(id_col), *columns)
