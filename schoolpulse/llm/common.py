@@ -59,3 +59,18 @@ def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """
     share = min(1.0, rows / max(1, df.count()))
     return df.where(F.pmod(F.xxhash64(F.lit(7), key), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """The fold of a document for holding out labels: its id's CRC-32 modulo ``folds``."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of about ``rows`` labelled documents.
+
+    ``rows`` bounds the labels, so they are sent to where the texts are.
+    """
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+    sample = hashed_sample(known, "doc_id", rows).dropDuplicates(["doc_id"])
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")

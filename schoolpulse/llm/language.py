@@ -12,10 +12,10 @@ language; all counts cover all rows.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,23 +51,28 @@ def fit_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     A language needs ``LEAST_SHARE`` of the sample. The last column is the model
     of text in no language: all bins alike.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         rows: dict[str, int] = {}
         for batch in batches:
-            for language, text in zip(batch["declared"], batch["text"]):
+            for language, text in zip(*(batch.column(c).to_pylist() for c in ("declared", "text"))):
                 found = np.bincount(trigram_bins(text), minlength=BINS)
                 counts[language] = counts.get(language, 0) + found
                 rows[language] = rows.get(language, 0) + 1
-        yield pd.DataFrame({"declared": list(counts), "n": [rows[x] for x in counts],
-                            "counts": [c.astype(np.float64).tobytes() for c in counts.values()]})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(counts), pa.string()), pa.array(list(rows.values()), pa.int64()),
+             pa.array([c.astype(np.float64).tobytes() for c in counts.values()], pa.binary())],
+            names=["declared", "n", "counts"])
 
     sample = hashed_sample(labelled.where("declared IS NOT NULL AND text IS NOT NULL"), "key", SAMPLE_ROWS)
     parts = (sample.select("declared", "text").coalesce(8)
-             .mapInPandas(count, "declared string, n long, counts binary").toPandas())
-    total = {k: (g["n"].sum(), sum(np.frombuffer(c) for c in g["counts"])) for k, g in parts.groupby("declared")}
-    languages = sorted(k for k, (n, _) in total.items() if n >= max(2, LEAST_SHARE * parts["n"].sum()))
-    table = [np.log((total[k][1] + 0.05) / (total[k][1] + 0.05).sum()) for k in languages]
+             .mapInArrow(count, "declared string, n long, counts binary").collect())
+    rows, bins = Counter(), defaultdict(lambda: np.zeros(BINS))
+    for part in parts:
+        rows[part["declared"]] += part["n"]
+        bins[part["declared"]] += np.frombuffer(part["counts"])
+    languages = sorted(k for k, n in rows.items() if n >= max(2, LEAST_SHARE * rows.total()))
+    table = [np.log(0.9 * bins[k] / bins[k].sum() + 0.1 / BINS) for k in languages]
     return languages, np.stack([*table, np.full(BINS, -np.log(BINS))], axis=1)
 
 
