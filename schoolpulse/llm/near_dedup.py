@@ -9,8 +9,8 @@
 3. Classes that share a band are a bucket. Not all pairs of a bucket are
    compared: first each class with the bucket's smallest id, then with its
    largest one, and only classes that these links leave in different
-   components are compared with each other. Members of one component need no
-   further link, so no component is ever lost.
+   components are compared with each other, block by block. Members of one
+   component need no further link, so no component is ever lost.
 4. A pair goes on if its signatures agree well enough, and counts as a link if
    the whole shingle sets do.
 5. Components of the links come from alternating large-star and small-star.
@@ -38,6 +38,8 @@ PERCENT = 85
 # link, by four standard deviations.
 SLACK = 15
 BITS_APART = 18
+# Documents of a cluster that one task compares with as many others.
+BLOCK = 256
 
 _draw = np.random.default_rng(20)
 _odd = lambda n: _draw.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -103,14 +105,17 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_shingles", "print", "bands", "marks", "bits"])
 
 
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two whole shingle sets make a link."""
+    if 100 * min(len(a), len(b)) < PERCENT * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= PERCENT * (len(a) + len(b) - both)
+
+
 def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether the whole shingle sets of two texts are similar enough."""
-    def linked(x: str, y: str) -> bool:
-        p, q = shingle_set(x), shingle_set(y)
-        both = len(np.intersect1d(p, q, assume_unique=True))
-        return 100 * both >= PERCENT * (len(p) + len(q) - both)
-
-    return pd.Series([linked(x, y) for x, y in zip(a, b)], dtype=bool)
+    return pd.Series([similar(shingle_set(x), shingle_set(y)) for x, y in zip(a, b)], dtype=bool)
 
 
 def _signatures_agree() -> Column:
@@ -171,9 +176,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             top = open_.where("id = high").select("bucket", F.col("component").alias("top"))
             pairs = open_.join(top, "bucket").where("component <> top").select(
                 F.col("id").alias("a"), F.col("high").alias("b"))
+            new = _confirmed(pairs.distinct(), classes, texts)
         else:
-            pairs = _across(open_, classes)
-        links = settled(links.union(_confirmed(pairs.distinct(), classes, texts)))
+            new = _across(open_, classes, texts)
+        links = settled(links.union(new))
 
     found = connected_components(links.union(members))
     component = F.coalesce("component", "id")
@@ -182,12 +188,56 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     component.eqNullSafe(F.col("id")).alias("kept")))
 
 
-def _across(open_: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different components and have like signatures."""
-    marked = open_.select("bucket", "id", "component").join(classes, "id")
-    a, b = _side(marked, "a"), _side(marked, "b")
-    return a.join(b, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b"))
-                  & _signatures_agree()).select("a", "b")
+def _links_between(group: pa.Table) -> pa.Table:
+    """Links of two blocks of documents; none inside a component, and one at most between two.
+
+    Rows of the first block have ``side`` 0, of the second 1. If both are the same
+    block, all rows have ``side`` 2 and are compared with each other.
+    """
+    ids, parts, sides = (group.column(c).to_pylist() for c in ("id", "component", "side"))
+    marks = np.array(group.column("marks").to_pylist(), np.int8)
+    sets = [shingle_set(t) for t in group.column("text").to_pylist()]
+    top = {p: p for p in parts}
+
+    def root(p: int) -> int:
+        while top[p] != p:
+            top[p] = p = top[top[p]]
+        return p
+
+    found = []
+    for x, side in enumerate(sides):
+        if side == 1:
+            continue
+        agree = (marks == marks[x]).mean(axis=1) * 100 >= PERCENT - SLACK
+        for y in np.flatnonzero(agree):
+            if not (sides[y] == 1 or side == 2 and y > x) or root(parts[x]) == root(parts[y]):
+                continue
+            if similar(sets[x], sets[y]):
+                top[root(parts[x])] = root(parts[y])
+                found.append((ids[x], ids[y]))
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _across(open_: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links between the components that still share a bucket.
+
+    Documents that buckets connect form a cluster. It is dealt to blocks of about
+    ``BLOCK`` documents and every two blocks are compared in one task, so no task
+    holds a whole cluster and no pair becomes a row unless it is a link.
+    """
+    low = open_.groupBy("bucket").agg(F.min("id").alias("a"))
+    clusters = connected_components(open_.join(low, "bucket").select("a", F.col("id").alias("b")))
+    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    members = (clusters.withColumnRenamed("component", "cluster").join(sizes, "cluster")
+               .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+               .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+               .select(F.col("node").alias("id"), "cluster", F.least("own", "other").alias("first"),
+                       F.greatest("own", "other").alias("second"),
+                       F.when(F.col("own") == F.col("other"), 2)
+                       .otherwise((F.col("own") > F.col("other")).cast("int")).alias("side")))
+    placed = open_.select("id", "component").distinct().join(classes.select("id", "marks"), "id").join(texts, "id")
+    return members.join(placed, "id").groupBy("cluster", "first", "second").applyInArrow(_links_between, "a long, b long")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
