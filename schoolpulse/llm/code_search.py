@@ -65,10 +65,9 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
         probes = (active.crossJoin(F.broadcast(flips)).select("query", F.explode(F.array(*(
             F.struct(F.lit(s).alias("segment"), _segment("query", s).bitwiseXOR(F.col("flip")).alias("value"))
             for s in range(SEGMENTS)))).alias("at")).select("query", "at.*"))
-        apart = [F.bit_count(_segment("query", s).bitwiseXOR(_segment("code", s))) for s in range(SEGMENTS)]
+        apart = F.array(*(F.bit_count(_segment("query", s).bitwiseXOR(_segment("code", s))) for s in range(SEGMENTS)))
         # Each code counts once: in the first segment with the least difference, which is this radius.
-        once = reduce(Column.__and__, [F.when(F.col("segment") > s, a > radius).otherwise(a >= radius)
-                                       for s, a in enumerate(apart)])
+        once = F.array_position(apart, F.array_min(apart)) == F.col("segment") + 1
         new = (probes.join(index, ["segment", "value"]).where(once)
                .select("query", "code", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), "first_id", "n"))
         covered = SEGMENTS * (radius + 1) - 1
