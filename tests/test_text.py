@@ -10,13 +10,12 @@ from schoolpulse.plans import text as T
 from tests.compare import assert_same, duck
 
 
-def test_clean_text_rules(spark):
+def test_cleaning_drops_particles_and_frequent_words(spark):
     # Made-up question texts for the test.
-    df = spark.createDataFrame([("진짜 웃긴 사람은?",), ("Kind Friend 친구",), ("공부를 잘하는 친구는?",)],
-                               "q string")
-    got = [r[0] for r in df.select(T.clean_text(df.q)).collect()]
-    # The particle rule applies again once the trailing noun is gone.
-    assert got == ["웃긴", "kind friend", "공부를 잘하"]
+    texts = ["도서관에서 만날 학생은?", "Piano 연주가 멋진 학생", "우산을 빌려줄 학생!", "우산을 빌려줄 학생!", None, "?"]
+    df = spark.createDataFrame([(t,) for t in texts], "question string")
+    got = {r.question: r.processed for r in T.clean_texts(df, filler_share=0.6).collect()}
+    assert got == {texts[0]: "도서관 만날", texts[1]: "piano 연주 멋진", texts[2]: "우산 빌려줄", "?": ""}
 
 
 def test_embedding_once_per_text_and_deterministic(spark):
