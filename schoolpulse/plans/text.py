@@ -145,7 +145,7 @@ def embed_question_texts_job(spark: SparkSession, root: str) -> DataFrame:
 PARTICLES = ("에서 에게 한테 께서 으로 이랑 하고 부터 까지 처럼 마다 은 는 이 가 을 를 와 과 도 만 에 로 의 랑").split()
 PARTICLE_END = f"(?<=[가-힣]{{2}})({'|'.join(PARTICLES)})$"
 # A word in at least this share of the distinct texts says nothing about any of them.
-FILLER_SHARE = 0.05
+FILLER_SHARE = 0.2
 
 
 def keywords(c: F.Column) -> F.Column:
