@@ -2,7 +2,7 @@
 
 Parsing is strict JSON: the trimmed text must be a JSON array (Spark's own
 parser stops at the first complete value and would accept trailing junk, so
-the bracket shape is checked as well). Null, truncated, single-quoted and
+the text is also parsed as the first of two elements of a longer array). Null, truncated, single-quoted and
 object text is not a list.
 """
 
@@ -23,7 +23,8 @@ def _col(c: Column | str) -> Column:
 def parsed_json_array(c: Column | str, element_type: str = "string") -> Column:
     """The text parsed as ``array<element_type>``; null when it is not one."""
     c = _col(c)
-    return F.when(c.rlike(_ARRAY_SHAPE),
+    whole = F.from_json(F.concat(F.lit("["), c, F.lit(",null]")), "array<array<string>>", _STRICT)
+    return F.when(c.rlike(_ARRAY_SHAPE) & (F.size(whole) == 2),
                   F.from_json(c, f"array<{element_type}>", _STRICT))
 
 

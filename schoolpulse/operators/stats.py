@@ -50,10 +50,13 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 20) -> DataFrame:
              .withColumn("upper", F.when(F.col("a") < F.col("b"),
                                          F.col("a") + (F.col("bin") + 1) * width)
                          .otherwise(F.col("b"))))
+    # The quotient can be off by one at an edge, so the edges themselves decide.
+    near = F.floor((F.col("value") - F.col("a")) / width)
+    exact = (near + (F.col("value") >= F.col("a") + (near + 1) * width).cast("int")
+             - (F.col("value") < F.col("a") + near * width).cast("int"))
     binned = (longf.join(F.broadcast(rng), "column")
-              .withColumn("bin", F.when(F.col("a") < F.col("b"), F.least(
-                  F.floor((F.col("value") - F.col("a")) / width), F.lit(bins - 1))).otherwise(0)
-                  .cast("int"))
+              .withColumn("bin", F.when(F.col("a") < F.col("b"), F.least(exact, F.lit(bins - 1))).otherwise(0)
+                          .cast("int"))
               .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))
     return (edges.join(binned, ["column", "bin"], "left")
             .select("column", F.col("bin").cast("int"), "lower", "upper",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import points as P
 from ..functions.timeparts import before_day_end
+from ..sources.publish import published_path, replace_table
 from ..sources.raw import RawTables
 from .tables import exposure_from, vote_points_from
 from .text import question_categories
@@ -112,8 +113,9 @@ def metrics_alltime_from(raw: RawTables) -> DataFrame:
 
 
 def question_metrics_daily_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Daily question measures as of a run day (all days if None)."""
-    return metrics_daily_from(RawTables(spark, root), as_of)
+    """Publish daily question measures as of a run day (all days if None), partitioned by day."""
+    return replace_table(metrics_daily_from(RawTables(spark, root), as_of),
+                         published_path(spark, root, "question_metrics_daily"), ["ds"])
 
 
 def question_metrics_alltime_job(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def null_profile(name: str, df: DataFrame) -> DataFrame:
-    """Nulls per column (columns with any) and rows holding any null, in one pass."""
+    """Nulls per column and rows holding any null (column ``*``), in one pass."""
     cols = df.columns
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
     row = df.agg(F.count(F.lit(1)).alias("__rows"), F.count_if(any_null).alias("__any"),
@@ -49,7 +49,6 @@ def null_profile(name: str, df: DataFrame) -> DataFrame:
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("nulls")) for c in cols]
     entries.append(F.struct(F.lit("*").alias("column_name"), F.col("__any").alias("nulls")))
     return (row.select(F.lit(name).alias("table_name"), "__rows", F.inline(F.array(*entries)))
-            .where((F.col("nulls") > 0) | (F.col("column_name") == "*"))
             .select("table_name", "column_name", "nulls", F.col("__rows").alias("rows")))
 
 
@@ -221,7 +220,7 @@ RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
         [f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {_q(c)} IS NULL) AS nulls, "
          f"count(*) AS rows FROM {t}" for c in _raw_columns(t)]
         + [f"SELECT '{t}', '*', count(*) FILTER (WHERE " + " OR ".join(f"{_q(c)} IS NULL" for c in _raw_columns(t))
-           + f"), count(*) FROM {t}"]) + ") WHERE nulls > 0 OR column_name = '*'"
+           + f"), count(*) FROM {t}"]) + ")"
     for t in PROFILED_TABLES)
 
 RAW_DUPLICATE_PROFILE_SQL = "\nUNION ALL\n".join(
@@ -285,13 +284,12 @@ WITH f AS {_features_sql()},
 lg AS ({_LONG_FEATURES}),
 r AS (SELECT "column", min(value) AS a, max(value) AS b FROM lg GROUP BY "column"),
 bins AS (SELECT "column", a, b, unnest(CASE WHEN a < b THEN range(0, 20) ELSE [0] END) AS bin FROM r),
-v AS (SELECT lg."column", CASE WHEN a < b THEN least(floor((value - a) / ((b - a) / 20)), 19) ELSE 0 END AS bin
-      FROM lg JOIN r USING ("column"))
-SELECT bins."column", bins.bin::INT AS bin,
-       CASE WHEN a < b THEN a + bins.bin * ((b - a) / 20) ELSE a END AS lower,
-       CASE WHEN a < b THEN a + (bins.bin + 1) * ((b - a) / 20) ELSE b END AS upper,
-       (SELECT count(*) FROM v WHERE v."column" = bins."column" AND v.bin = bins.bin) AS count
-FROM bins
+edges AS (SELECT "column", bin, CASE WHEN a < b THEN a + bin * ((b - a) / 20) ELSE a END AS lower,
+                 CASE WHEN a < b THEN a + (bin + 1) * ((b - a) / 20) ELSE b END AS upper FROM bins)
+SELECT e."column", e.bin::INT AS bin, lower, upper,
+       (SELECT count(*) FROM lg WHERE lg."column" = e."column" AND value >= lower
+        AND (value < upper OR e.bin = (SELECT max(bin) FROM bins WHERE bins."column" = e."column"))) AS count
+FROM edges e
 """
 
 FEATURE_BOX_STATS_SQL = f"""

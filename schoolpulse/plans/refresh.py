@@ -3,7 +3,7 @@
 ``daily_refresh`` builds and publishes, in dependency order, the profile and
 exposure tables (all rows), the vote attribution and daily question metrics
 (as of the run day, metrics partitioned by ``ds``), and the user features
-(all rows). Each table is replaced whole through a staging folder, and each
+(all rows). Each table is replaced by a new version, and each
 later step reads the published table rather than recomputing it, which also
 cuts the lineage. Running the same day again, or again after a stop,
 republishes identical tables.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from ..sources.publish import replace_partitions, replace_table
+from ..sources.publish import published_path, replace_partitions, replace_table
 from ..sources.raw import RawTables
 from .metrics import question_metrics_daily
 from .tables import activity_counts, question_exposure, user_features, user_profile, vote_points
@@ -42,9 +42,10 @@ def daily_refresh(spark: SparkSession, root: str, out_root: str, as_of=None) ->
     out = out_root.rstrip("/")
 
     def publish(name: str, df: DataFrame, partition_by=None) -> DataFrame:
-        replace_table(df, f"{out}/{name}", partition_by)
-        return spark.read.parquet(f"{out}/{name}")
+        written[name] = replace_table(df, f"{out}/{name}", partition_by)
+        return written[name]
 
+    written: dict[str, DataFrame] = {}
     profile = publish("user_profile", user_profile(raw.app_users, raw.unique("attendance"),
                                                    raw.school_classes))
     exposure = publish("question_exposure", question_exposure(raw.question_sets, raw.question_pieces,
@@ -56,7 +57,7 @@ def daily_refresh(spark: SparkSession, root: str, out_root: str, as_of=None) ->
     publish("question_metrics_daily",
             question_metrics_daily(exposure, attribution, question_categories(raw.questions), as_of),
             ["ds"])
-    parts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [written[name].agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in PUBLISHED]
     result = parts[0]
     for p in parts[1:]:
@@ -67,7 +68,7 @@ def daily_refresh(spark: SparkSession, root: str, out_root: str, as_of=None) ->
 def daily_refresh_job(spark: SparkSession, root: str, as_of=None, out_root: str | None = None
                       ) -> DataFrame:
     """Run the daily refresh for ``as_of`` (all history if None) into the shared folder."""
-    out = out_root or shared_dir(spark, "published", _root_key(root))
+    out = out_root or published_path(spark, root, "")
     return daily_refresh(spark, root, out, as_of)
 
 

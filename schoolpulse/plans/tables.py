@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import PROVINCES, first_match_label, school_grade
 from ..functions.lists import json_id_list, json_list_length
 from ..functions.timeparts import before_day_end
+from ..sources.publish import published_path, replace_table
 from ..sources.raw import RawTables
 
 PROFILE_COLUMNS = [
@@ -268,18 +269,18 @@ def event_info_from(raw: RawTables) -> DataFrame:
 
 
 def user_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned per-user profile from accounts, check-ins and classes."""
-    return profile_from(RawTables(spark, root))
+    """Publish the cleaned per-user profile from accounts, check-ins and classes."""
+    return replace_table(profile_from(RawTables(spark, root)), published_path(spark, root, "user_profile"))
 
 
 def question_exposure_job(spark: SparkSession, root: str) -> DataFrame:
-    """One row per question shown inside a served question set."""
-    return exposure_from(RawTables(spark, root))
+    """Publish one row per question shown inside a served question set."""
+    return replace_table(exposure_from(RawTables(spark, root)), published_path(spark, root, "question_exposure"))
 
 
 def vote_points_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Ledger deltas attributed to votes as of a run day (all history if None)."""
-    return vote_points_from(RawTables(spark, root), as_of)
+    """Publish ledger deltas attributed to votes as of a run day (all history if None)."""
+    return replace_table(vote_points_from(RawTables(spark, root), as_of), published_path(spark, root, "vote_points"))
 
 
 def event_info_job(spark: SparkSession, root: str) -> DataFrame:
@@ -288,8 +289,8 @@ def event_info_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_features_job(spark: SparkSession, root: str) -> DataFrame:
-    """Profile plus activity counts, school-grade code and province."""
-    return features_from(RawTables(spark, root))
+    """Publish the profile plus activity counts, school-grade code and province."""
+    return replace_table(features_from(RawTables(spark, root)), published_path(spark, root, "user_features"))
 
 
 def user_features_by_address_job(spark: SparkSession, root: str) -> DataFrame:

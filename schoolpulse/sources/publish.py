@@ -1,54 +1,57 @@
 """Publishing derived tables: whole-table replacement and dated partitions.
 
-A published table is a Parquet folder. ``replace_table`` writes the new
-version to a staging folder first and swaps it in with filesystem renames,
-so a reader sees the old or the new table, never a half-written one, and a
-run stopped part way leaves the published version untouched. ``replace_
-partitions`` rewrites only the partitions present in the new data.
+A published table is a folder of versions. ``replace_table`` writes a new
+version beside the earlier ones; it counts from the moment Spark marks it as
+finished. So readers always find a whole table, a run that stops part way
+changes nothing for them, and a query that still reads the version before is
+not disturbed. Nothing is renamed, which object stores would do by copying.
+Earlier versions stay until the owner of the folder removes them.
+``replace_partitions`` rewrites only the partitions present in the new data.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import shared_dir
 
-def _fs(spark: SparkSession, path: str):
+
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The finished versions of a published table, oldest first."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "version-*/_SUCCESS")) or []
+    return sorted(str(f.getPath().getParent().toString()) for f in found)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of a published table."""
+    finished = versions(spark, path)
+    if not finished:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return spark.read.parquet(finished[-1])
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  compression: str = "snappy") -> str:
-    """Replace the table at ``path`` whole with ``df`` (atomic swap by rename)."""
-    spark = df.sparkSession
-    token = uuid.uuid4().hex
-    staging = f"{path.rstrip('/')}.__staging_{token}"
-    retired = f"{path.rstrip('/')}.__retired_{token}"
-    writer = df.write.mode("errorifexists").option("compression", compression)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    fs, target, jvm = _fs(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    old = jvm.org.apache.hadoop.fs.Path(retired)
-    had_old = fs.exists(target)
-    if had_old and not fs.rename(target, old):
-        raise OSError(f"could not retire {path}")
-    if not fs.rename(staged, target):
-        if had_old:
-            fs.rename(old, target)
-        raise OSError(f"could not publish {path}")
-    if had_old:
-        fs.delete(old, True)  # the retired copy was moved aside by this call
-    return path
+                  compression: str = "snappy") -> DataFrame:
+    """Publish ``df`` as the table at ``path`` in place of any earlier version; returns it as written."""
+    version = f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if partition_by:  # few files per partition value, large values in several
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer.option("compression", compression).parquet(version)
+    return df.sparkSession.read.parquet(version).select(*df.columns)
+
+
+def published_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a table built from the raw tables of ``root`` is published unless the caller says otherwise."""
+    return shared_dir(spark, "published", hashlib.sha1(root.encode("utf-8")).hexdigest()[:12], name)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str],

@@ -1,9 +1,9 @@
 """Streaming daily counters with checkpointed, exactly-once results.
 
 * ``daily_vote_counts`` keeps votes and distinct voters per (day, question)
-  current: a single streaming aggregation whose state holds each key's count
-  and voter set; every micro-batch rewrites the (small) result table whole,
-  so a replayed batch writes the same table again.
+  current: the state has one small row per (day, question, voter), so a hot
+  question is spread over many rows, and every micro-batch publishes a new
+  version of the (small) result table.
 * ``point_flow_daily`` drops repeated deliveries by ledger id (the id state
   lives in the checkpoint), and each micro-batch writes its per-day
   increments to a folder named by its batch id; replaying a batch rewrites
@@ -13,6 +13,9 @@
 No watermark is set: the contract is that late rows still count in their
 own day, so state is kept for every key. For large histories run these
 with the RocksDB state store provider.
+
+A job goes on with its stream while the files that it has read are still there.
+When a file was replaced or removed, it starts a new stream over the whole table.
 """
 
 from __future__ import annotations
@@ -23,38 +26,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
+from ..sources.publish import read_published, replace_table, versions
+from ..sources.raw import table_path
 from ..sources.schemas import RAW_SCHEMAS
 
 
-def _key(root: str) -> str:
-    return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-
+def _stream_folder(spark: SparkSession, root: str, name: str, job: str) -> str:
+    """The folder of the stream that has read only files of the table which are still as they were."""
+    files = (spark.read.format("binaryFile").load(table_path(root, name))
+             .select("path", "modificationTime", "length"))
+    base = shared_dir(spark, "streams", hashlib.sha1(root.encode("utf-8")).hexdigest()[:12], job)
+    turn = 0
+    while versions(spark, f"{base}/{turn}/files"):
+        before = read_published(spark, f"{base}/{turn}/files")
+        if before.join(files, files.columns, "left_anti").isEmpty():
+            break
+        turn += 1
+    replace_table(files, f"{base}/{turn}/files")
+    return f"{base}/{turn}"
 
-def raw_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None,
-               file_glob: str | None = None) -> DataFrame:
-    """A folder of a raw table's Parquet files as a stream, with the declared schema.
 
-    ``file_glob`` selects the table's files when the folder holds other
-    tables too (new files matching it are picked up as they arrive).
-    """
+def raw_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A raw table, a Parquet file or a folder of them, as a stream with the declared schema."""
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(path)
+    # A stream takes a single file only by a pattern; this one matches the path itself.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def vote_counts_aggregation(votes: DataFrame) -> DataFrame:
-    return (votes.groupBy(F.to_date("created_at").alias("ds"), "question_id")
-            .agg(F.count(F.lit(1)).alias("votes"),
-                 F.size(F.collect_set("user_id")).cast("long").alias("voters")))
+    return (votes.groupBy(F.to_date("created_at").alias("ds"), "question_id", "user_id")
+            .agg(F.count(F.lit(1)).alias("votes")))
 
 
 def run_daily_vote_counts(votes_stream: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Run until the available input is consumed; the result lives at ``out_path``."""
+    """Run until the available input is consumed; the result is published at ``out_path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        replace_table(batch.groupBy("ds", "question_id").agg(
+            F.sum("votes").alias("votes"), F.count("user_id").alias("voters")), out_path)
 
     query = (vote_counts_aggregation(votes_stream).writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -64,11 +74,10 @@ def run_daily_vote_counts(votes_stream: DataFrame, out_path: str, checkpoint: st
 
 def daily_vote_counts_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Votes and distinct voters per day and question, maintained by a stream."""
-    base = shared_dir(spark, "streams", _key(root), "daily_vote_counts")
-    out = f"{base}/result"
-    run_daily_vote_counts(raw_stream(spark, root, "vote_records", file_glob="vote_records*.parquet"),
-                          out, f"{base}/checkpoint")
-    return spark.read.parquet(out).select("ds", "question_id", "votes", "voters")
+    base = _stream_folder(spark, root, "vote_records", "daily_vote_counts")
+    run_daily_vote_counts(raw_stream(spark, table_path(root, "vote_records"), "vote_records"),
+                          f"{base}/result", f"{base}/checkpoint")
+    return read_published(spark, f"{base}/result")
 
 
 def point_flow_increments(batch: DataFrame) -> DataFrame:
@@ -101,10 +110,9 @@ def point_flow_daily(increments: DataFrame) -> DataFrame:
 
 def point_flow_daily_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily ledger gains and spends, repeated deliveries counted once."""
-    base = shared_dir(spark, "streams", _key(root), "point_flow_daily")
+    base = _stream_folder(spark, root, "point_history", "point_flow_daily")
     inc = f"{base}/increments"
-    run_point_flow(raw_stream(spark, root, "point_history", file_glob="point_history*.parquet"),
-                   inc, f"{base}/checkpoint")
+    run_point_flow(raw_stream(spark, table_path(root, "point_history"), "point_history"), inc, f"{base}/checkpoint")
     return point_flow_daily(spark.read.parquet(inc).drop("batch"))
 
 

@@ -56,3 +56,20 @@ def test_global_quantiles(spark):
     got = quantiles(df, "v", [0.25, 0.5, 0.99]).first()
     for p, name in [(0.25, "q25"), (0.5, "q50"), (0.99, "q99")]:
         assert got[name] == pytest.approx(float(np.quantile(vals, p)))
+
+
+def test_lists_are_strict_json(spark):
+    from schoolpulse.functions.lists import json_id_list, json_list_length, json_list_state
+    texts = {"[1,2]": 2, " [1, 2, 3] ": 3, "[]": 0, "[[1],[2]]": 2, "[1],[2]": None, "[1,2]]": None, '[1],"x":[2]': None,
+             "[1]],[[2]": None, "[1,2": None, "{}": None, '["2024-01-01"]': 1, "[null]": 1, "[1,]": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", json_list_length("t").alias("n"), json_list_state("t").alias("state"), json_id_list("t").alias("ids")).collect()
+    assert {r.t: r.n for r in rows} == {t: n or 0 for t, n in texts.items()}
+    assert {r.t for r in rows if r.state == "invalid"} == {t for t, n in texts.items() if n is None}
+    assert {r.t: r.ids for r in rows}["[1,2]"] == [1, 2]
+
+
+def test_histogram_edges_belong_to_the_bin_above(spark):
+    from schoolpulse.operators.stats import histogram
+    bins = histogram(spark.createDataFrame([(0,), (33,), (44,)], "v long"), ["v"]).where("count > 0").collect()
+    assert sorted((r.bin, r["count"]) for r in bins) == [(0, 1), (15, 1), (19, 1)]
