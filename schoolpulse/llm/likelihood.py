@@ -4,20 +4,22 @@ A small network sees the words around a gap, three on each side, and gives a
 probability to every word that could fill it. A document's score is the sum of
 the log probabilities of all its words, each predicted from both sides.
 
-The vocabulary is counted over the whole corpus. The most common words are
-predicted themselves; any other word by its class, the words with the same last
-letters, within which all words are equally likely. Documents are then stored
-as one byte per word, which training and scoring read.
-
-Every document takes part in training. Each partition trains its own copy of
-the network on its documents; the copies are averaged, and the next round
-starts from the average.
+Every word of the corpus is counted. The network predicts the most common words
+themselves and any other word's class, the words with the same last letters.
+Within its class a word is as likely as its share of the class's occurrences.
+
+Texts are dealt to chunks. A chunk lists its distinct words once and stores its
+texts as places in that list, so counts are joined by chunk and word, not by
+document and word. Documents are then stored as one byte per word, which
+training and scoring read, and the sum of their words' shares.
+
+Every word of every document is a gap to learn from in one of the rounds. Each
+partition trains its own copy of the network on its documents; the copies are
+averaged, and the next round starts from the average.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +34,8 @@ COMMON, CLASSES = 127, 128
 EDGE = COMMON + CLASSES  # stands for what lies beyond the ends of a text
 SIDE = 3
 HIDDEN = 16
-ROUNDS, EVERY, BATCH, STEP = 3, 12, 512, 0.004
-COUNTED, CACHED = 300_000, 400_000
+ROUNDS, BATCH, STEP = 3, 512, 0.004
+CHUNK_WORDS, SLICE_DOCS = 1 << 22, 256
 _OFFSETS = [*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1)]
 _SHAPES = {"around": (2 * SIDE, EDGE + 1, HIDDEN), "hidden_0": (HIDDEN,), "out": (HIDDEN, EDGE), "out_0": (EDGE,)}
 
@@ -42,46 +44,81 @@ def words_of(text: str | None) -> list[str]:
     return text.lower().split() if text else []
 
 
-def class_of(word: str) -> int:
-    """The class of a word that isn't common."""
-    return COMMON + zlib.crc32(word[-2:].encode("utf-8", "surrogatepass")) % CLASSES
+class WordList(dict):
+    """Numbers words in the order in which they first come up."""
 
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        return place
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def told() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
-                                              names=["word", "n"])
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen.update(words_of(text))
-                if len(seen) > COUNTED:
-                    yield told()
-                    seen.clear()
-        yield told()
-
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def number_words(docs: DataFrame) -> DataFrame:
+    """Texts as places in the word list of their chunk.
 
-class Vocabulary(dict):
-    """The number of every word: its own if it is common, else that of its class."""
+    A row is either a document (``doc_id``, ``n_words`` and compressed ``places``)
+    or the list of a chunk (``words`` and how many ``times`` each occurs).
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def __init__(self, common: list[str]):
-        super().__init__({w: i for i, w in enumerate(common)})
-        self.common = common
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(ids: pa.Array, n: list, places: list, listed: list, times: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([chunk] * len(ids), pa.int64()), ids, pa.array(n, pa.int64()), pa.array(places, pa.binary()),
+                 pa.array(listed, pa.list_(pa.string())), pa.array(times, pa.list_(pa.int64()))],
+                names=["chunk", "doc_id", "n_words", "places", "words", "times"])
 
-    def __missing__(self, word: str) -> int:
-        number = class_of(word)
-        if len(self) > CACHED:
-            self.clear()
-            self.update({w: i for i, w in enumerate(self.common)})
-        self[word] = number
-        return number
+        chunk, words, seen = TaskContext.get().partitionId() << 32, WordList(), []
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_DOCS):
+                part = batch.slice(start, SLICE_DOCS)
+                texts = [np.array([words[w] for w in words_of(t)], np.uint32) for t in part.column("text").to_pylist()]
+                none = [None] * len(texts)
+                yield rows(part.column("doc_id"), [len(t) for t in texts],
+                           [pa.compress(t.tobytes(), "zstd", asbytes=True) for t in texts], none, none)
+                seen += texts
+                if sum(map(len, seen)) >= CHUNK_WORDS:
+                    yield rows(pa.nulls(1, part.column("doc_id").type), [None], [None], [list(words)],
+                               [np.bincount(np.concatenate(seen))])
+                    chunk, words, seen = chunk + 1, WordList(), []
+        if words:
+            yield rows(pa.nulls(1, part.column("doc_id").type), [None], [None], [list(words)],
+                       [np.bincount(np.concatenate(seen))])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        number, f"chunk long, doc_id {kind}, n_words long, places binary, words array<string>, times array<long>")
+
+
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """Per document: ``codes``, a byte per word, and ``inside``, the summed log shares of its words in their classes."""
+    numbered = settled(number_words(docs))
+    listed = numbered.where("words IS NOT NULL").select(
+        "chunk", F.posexplode(F.arrays_zip("words", "times")).alias("place", "entry")).select(
+        "chunk", "place", F.col("entry.words").alias("word"), F.col("entry.times").alias("times"))
+    counts = settled(listed.groupBy("word").agg(F.sum("times").alias("n")))
+    common = [(r["word"], k) for k, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(COMMON).collect())]
+    ending = COMMON + F.crc32(F.encode(F.right("word", F.lit(2)), "UTF-8")) % CLASSES
+    coded = (counts.join(F.broadcast(docs.sparkSession.createDataFrame(common, "word string, own int")), "word", "left")
+             .select("word", "n", F.coalesce("own", ending).cast("int").alias("code")))
+    totals = coded.groupBy("code").agg(F.sum("n").alias("total"))
+    shares = coded.join(F.broadcast(totals), "code").select("word", "code", F.log(F.col("n") / F.col("total")).alias("share"))
+
+    def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
+        order = np.argsort(words.column("place").to_numpy())
+        code = words.column("code").to_numpy()[order].astype(np.uint8)
+        share = words.column("share").to_numpy()[order]
+        codes, inside = [], []
+        for n, packed in zip(texts.column("n_words").to_pylist(), texts.column("places").to_pylist()):
+            places = np.frombuffer(pa.decompress(packed, 4 * n, "zstd", asbytes=True), np.uint32)
+            codes.append(code[places].tobytes())
+            inside.append(float(share[places].sum()))
+        return pa.table({"doc_id": texts.column("doc_id"), "codes": pa.array(codes, pa.binary()),
+                         "inside": pa.array(inside, pa.float64())})
 
-    def encode(self, text: str | None) -> bytes:
-        return bytes(map(self.__getitem__, words_of(text)))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = numbered.where("words IS NULL").select("chunk", "doc_id", "n_words", "places")
+    words = listed.join(shares, "word").select(F.col("chunk").alias("of_chunk"), "place", "code", "share")
+    return (texts.groupBy("chunk").cogroup(words.groupBy("of_chunk"))
+            .applyInArrow(encode, f"doc_id {kind}, codes binary, inside double"))
 
 
 def windows(codes: np.ndarray) -> np.ndarray:
@@ -127,10 +164,10 @@ class GapNetwork:
         error[np.arange(len(words)), words] -= 1
         error /= len(words)
         back = (error @ self.w["out"].T) * (1 - hidden ** 2)
-        table = np.zeros_like(self.w["around"])
-        for k in range(2 * SIDE):
-            np.add.at(table[k], around[:, k], back)
-        return {"around": table, "hidden_0": back.sum(axis=0), "out": hidden.T @ error, "out_0": error.sum(axis=0)}
+        rows = around + np.arange(2 * SIDE) * (EDGE + 1)
+        cells = rows[:, :, None] * HIDDEN + np.arange(HIDDEN)
+        table = np.bincount(cells.ravel(), np.repeat(back[:, None], 2 * SIDE, axis=1).ravel(), self.w["around"].size)
+        return {"around": table.reshape(self.w["around"].shape).astype(np.float32), "hidden_0": back.sum(axis=0), "out": hidden.T @ error, "out_0": error.sum(axis=0)}
 
 
 class Trainer:
@@ -156,8 +193,13 @@ def _averaged(copies: list[tuple[int, bytes]]) -> tuple[int, np.ndarray]:
     return total, sum(np.frombuffer(b, np.float32).astype(np.float64) * (n / total) for n, b in copies)
 
 
+def gaps_of(turn: int) -> slice:
+    """The gaps of a text that a round learns from; together the rounds take each gap once."""
+    return slice(turn, None, ROUNDS)
+
+
 def train(coded: DataFrame) -> GapNetwork:
-    """Train on every ``EVERY``-th gap of all documents in each round, from another one each time."""
+    """Train on all gaps of all documents, a part of every text in each round."""
     network = GapNetwork()
     for turn in range(ROUNDS):
         start = network.to_bytes()
@@ -168,9 +210,8 @@ def train(coded: DataFrame) -> GapNetwork:
             for batch in batches:
                 for codes in batch.column("codes").to_pylist():
                     codes = np.frombuffer(codes, np.uint8)
-                    chosen = slice((seen + turn * EVERY // ROUNDS) % EVERY, None, EVERY)
-                    around.append(windows(codes)[chosen])
-                    words.append(codes[chosen])
+                    around.append(windows(codes)[gaps_of(turn)])
+                    words.append(codes[gaps_of(turn)])
                     seen, ready = seen + len(codes), ready + len(words[-1])
                     if ready >= 8 * BATCH:
                         x, y = np.concatenate(around), np.concatenate(words)
@@ -200,30 +241,16 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     Words are split at white space, in lower case. Texts without words, null ones
     included, have a likelihood of 0 and a null mean.
     """
-    counts = settled(count_words(docs))
-    common = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
-    ending = F.crc32(F.encode(F.right("word", F.lit(2)), "UTF-8")) % CLASSES
-    sizes = dict(counts.where(~F.col("word").isin(common)).groupBy(ending.cast("int")).count().collect()) if common else {}
-    inside = np.zeros(EDGE)  # log probability of a word within its class
-    for k, n in sizes.items():
-        inside[COMMON + k] = -np.log(n)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(common)
-        for batch in batches:
-            codes = [vocabulary.encode(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes, pa.binary())], names=["doc_id", "codes"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    coded = settled(docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, codes binary"))
+    coded = settled(encode_documents(docs))
     network = train(coded)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [np.frombuffer(c, np.uint8) for c in batch.column("codes").to_pylist()]
             sums = []
-            for codes in texts:
-                around, total = windows(codes), float(inside[codes].sum())
+            for codes, total in zip(texts, batch.column("inside").to_pylist()):
+                around = windows(codes)
                 for i in range(0, len(codes), 2048):
                     total += float(network.log_probabilities(around[i:i + 2048], codes[i:i + 2048]).sum(dtype=np.float64))
                 sums.append(total)

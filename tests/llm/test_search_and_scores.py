@@ -124,6 +124,18 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark):
     assert likelihood.score_likelihood(documents(spark, [])).count() == 0
 
 
+def test_likelihood_tells_words_of_a_class_apart(spark):
+    common = " ".join(f"word{k}" for k in range(likelihood.COMMON)) + " "
+    texts = [common * 50, "oftenes " * 40, "seldomes", "oftenes"]
+    found = {r.doc_id: r.log_likelihood for r in likelihood.score_likelihood(documents(spark, texts)).collect()}
+    assert abs(found[3] - found[2] - np.log(41)) < 1e-4  # same class, same gap: only the counts differ
+
+
+def test_likelihood_learns_from_every_gap():
+    gaps = [k for turn in range(likelihood.ROUNDS) for k in range(100)[likelihood.gaps_of(turn)]]
+    assert sorted(gaps) == list(range(100))
+
+
 def test_languages(spark):
     english = "the cat sat on the mat and looked at the old house with the green door".split()
     german = "die katze sitzt auf der matte und schaut das alte haus mit der grünen tür an".split()
