@@ -1,9 +1,10 @@
 """Near duplicates: MinHash bands propose links, whole shingle sets confirm them.
 
 1. Every text becomes its set of five-word shingles, hashed to 64 bits. A
-   hundred universal hashes of the set give its signature: twenty bands of
-   five minima. Two sets with a similarity of 0.85 miss each other in all
-   bands with a probability of 1 in 100,000.
+   hundred universal hashes of the set give its signature, cut into bands of
+   a few minima: for a similarity of 0.85 twenty bands of five, for 0.8 twenty-five
+   of four. Two sets that are just similar enough miss each other in all bands with
+   a probability of 1 in 100,000 at most.
 2. Documents with the same set are one class, whatever their number, and only
    the class's smallest id goes on.
 3. Classes that share a band are a bucket. Not all pairs of a bucket are
@@ -18,6 +19,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,21 +33,38 @@ from .common import keep_listed, read_table, settled
 from .components import connected_components
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 20, 5
-PERCENT = 85
-# Signatures keep a byte and a bit of each minimum. A pair isn't compared in full
-# if fewer bytes agree, or more bits differ, than at the least similarity of a
-# link, by four standard deviations.
-SLACK = 15
-BITS_APART = 18
+MINIMA, MOST_ROWS = 100, 5
+PERCENT = 85  # least similarity of a link unless the caller gives another
 # Documents of a cluster that one task compares with as many others.
 BLOCK = 256
 
 _draw = np.random.default_rng(20)
 _odd = lambda n: _draw.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_MIX = _odd(SHINGLE_WORDS)
-_SCALE, _SHIFT = _odd(BANDS * ROWS), _odd(BANDS * ROWS)
-_BAND_MIX, _SET_MIX = _odd(ROWS), _odd(2)
+_SCALE, _SHIFT = _odd(MINIMA), _odd(MINIMA)
+_BAND_MIX, _SET_MIX = _odd(MOST_ROWS), _odd(2)
+
+
+def band_rows(percent: int) -> int:
+    """The most minima in a band with which sets of this similarity hardly ever miss each other."""
+    for rows in (5, 4, 2):
+        if (1 - (percent / 100) ** rows) ** (MINIMA // rows) <= 1e-5:
+            return rows
+    return 1
+
+
+# Signatures keep a byte and a bit of each minimum. A pair isn't compared in full
+# if fewer bytes agree, or more bits differ, than at the least similarity of a
+# link, by four standard deviations.
+def least_agreement(percent: int) -> int:
+    """Percentage of signature bytes that agree in a possible link."""
+    return percent - math.ceil(4 * math.sqrt(percent * (100 - percent) / MINIMA))
+
+
+def most_bits_apart(percent: int) -> int:
+    """Signature bits that differ in a possible link."""
+    share = (100 - percent) / 200
+    return math.ceil(MINIMA * share + 4 * math.sqrt(MINIMA * share * (1 - share)))
 
 
 def _scrambled(x: np.ndarray) -> np.ndarray:
@@ -75,7 +94,7 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The minimum of every universal hash over a set that isn't empty."""
-    least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(MINIMA, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 2048):  # a block stays in the processor's cache
         block = np.multiply.outer(_SCALE, shingles[i:i + 2048])
         block += _SHIFT[:, None]
@@ -83,14 +102,15 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: set size, two hashes of the whole set, bands and signature (null without shingles)."""
+def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Per text: set size, two hashes of the whole set, bands of ``width`` minima and signature (null without shingles)."""
+    count = MINIMA // width
     for batch in batches:
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
-        minima = np.array([signature(s) for s in sets if len(s)], np.uint64).reshape(-1, BANDS, ROWS)
-        bands = _scrambled((minima * _BAND_MIX).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+        minima = np.array([signature(s) for s in sets if len(s)], np.uint64).reshape(-1, count, width)
+        bands = _scrambled((minima * _BAND_MIX[:width]).sum(axis=2, dtype=np.uint64) + np.arange(count, dtype=np.uint64))
         mixed = _scrambled(minima.reshape(len(minima), -1))
-        bits = np.packbits(np.pad((mixed >> np.uint64(63)).astype(bool), ((0, 0), (0, -BANDS * ROWS % 64))), axis=1)
+        bits = np.packbits(np.pad((mixed >> np.uint64(63)).astype(bool), ((0, 0), (0, -MINIMA % 64))), axis=1)
         prints = [np.array([_scrambled(s * m).sum(dtype=np.uint64) for m in _SET_MIX], np.uint64).view(np.int64)
                   for s in sets if len(s)]
 
@@ -105,24 +125,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_shingles", "print", "bands", "marks", "bits"])
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
+def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     """Whether two whole shingle sets make a link."""
-    if 100 * min(len(a), len(b)) < PERCENT * max(len(a), len(b)):
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
         return False
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= PERCENT * (len(a) + len(b) - both)
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether the whole shingle sets of two texts are similar enough."""
-    return pd.Series([similar(shingle_set(x), shingle_set(y)) for x, y in zip(a, b)], dtype=bool)
-
-
-def _signatures_agree() -> Column:
+def _signatures_agree(percent: int) -> Column:
     """Whether two signatures leave a link possible: first by bits, which is fast, then by bytes."""
-    apart = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(-(-BANDS * ROWS // 64)))
+    apart = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(-(-MINIMA // 64)))
     same = F.aggregate(F.zip_with("marks_a", "marks_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return (apart <= BITS_APART) & (same * F.lit(100.0 / (BANDS * ROWS)) >= PERCENT - SLACK)
+    return (apart <= most_bits_apart(percent)) & (same * F.lit(100.0 / MINIMA) >= least_agreement(percent))
 
 
 def _side(df: DataFrame, end: str) -> DataFrame:
@@ -130,18 +145,23 @@ def _side(df: DataFrame, end: str) -> DataFrame:
     return df.select(*(F.col(c).alias(end if c == "id" else f"{c}_{end}") for c in df.columns))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are near duplicates."""
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([similar(shingle_set(x), shingle_set(y), percent) for x, y in zip(a, b)], dtype=bool)
+
     likely = (pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b")
-              .where(_signatures_agree()).select("a", "b"))
-    alike = F.pandas_udf(_alike, "boolean")
+              .where(_signatures_agree(percent)).select("a", "b"))
     return (likely.join(_side(texts, "a"), "a").join(_side(texts, "b"), "b")
-            .where(alike("text_a", "text_b")).select("a", "b"))
+            .where(F.pandas_udf(alike, "boolean")("text_a", "text_b")).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    percent: int = PERCENT) -> DataFrame:
     """One row per document: its component of near duplicates.
 
+    Texts link if their shingle sets share ``percent`` % of their union or more.
+
     Returns the id, ``n_shingles``, ``component_id`` (the smallest id that
     links lead to, its own included) and ``kept``, true for that smallest id.
     Null, empty and blank texts have no shingles and link with nothing. Rows
@@ -149,7 +169,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and are kept. Rows that repeat an id count as one document for links.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = settled(rows.mapInArrow(_sketches, "id long, n_shingles long, print array<long>, "
+    width = band_rows(percent)
+    sketches = settled(rows.mapInArrow(lambda batches: _sketches(batches, width), "id long, n_shingles long, print array<long>, "
                                        "bands array<long>, marks array<tinyint>, bits array<long>"))
     classes = sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("print").agg(F.min("id").alias("first"))
     ids = settled(sketches.select("id", "n_shingles", "print").join(classes, "print", "left"))
@@ -164,7 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = settled(rows.join(busy, "id").dropDuplicates(["id"]))
 
     links = settled(_confirmed(buckets.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b"))
-                               .distinct(), classes, texts))
+                               .distinct(), classes, texts, percent))
     for step in ("high", "rest"):
         found = connected_components(links)
         placed = buckets.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
@@ -176,9 +197,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             top = open_.where("id = high").select("bucket", F.col("component").alias("top"))
             pairs = open_.join(top, "bucket").where("component <> top").select(
                 F.col("id").alias("a"), F.col("high").alias("b"))
-            new = _confirmed(pairs.distinct(), classes, texts)
+            new = _confirmed(pairs.distinct(), classes, texts, percent)
         else:
-            new = _across(open_, classes, texts)
+            new = _across(open_, classes, texts, percent)
         links = settled(links.union(new))
 
     found = connected_components(links.union(members))
@@ -188,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     component.eqNullSafe(F.col("id")).alias("kept")))
 
 
-def _links_between(group: pa.Table) -> pa.Table:
+def _links_between(group: pa.Table, percent: int) -> pa.Table:
     """Links of two blocks of documents; none inside a component, and one at most between two.
 
     Rows of the first block have ``side`` 0, of the second 1. If both are the same
@@ -208,18 +229,18 @@ def _links_between(group: pa.Table) -> pa.Table:
     for x, side in enumerate(sides):
         if side == 1:
             continue
-        agree = (marks == marks[x]).mean(axis=1) * 100 >= PERCENT - SLACK
+        agree = (marks == marks[x]).mean(axis=1) * 100 >= least_agreement(percent)
         for y in np.flatnonzero(agree):
             if not (sides[y] == 1 or side == 2 and y > x) or root(parts[x]) == root(parts[y]):
                 continue
-            if similar(sets[x], sets[y]):
+            if similar(sets[x], sets[y], percent):
                 top[root(parts[x])] = root(parts[y])
                 found.append((ids[x], ids[y]))
     a, b = zip(*found) if found else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _across(open_: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+def _across(open_: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """All links between the components that still share a bucket.
 
     Documents that buckets connect form a cluster. It is dealt to blocks of about
@@ -237,12 +258,14 @@ def _across(open_: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame
                        F.when(F.col("own") == F.col("other"), 2)
                        .otherwise((F.col("own") > F.col("other")).cast("int")).alias("side")))
     placed = open_.select("id", "component").distinct().join(classes.select("id", "marks"), "id").join(texts, "id")
-    return members.join(placed, "id").groupBy("cluster", "first", "second").applyInArrow(_links_between, "a long, b long")
+    return (members.join(placed, "id").groupBy("cluster", "first", "second")
+            .applyInArrow(lambda group: _links_between(group, percent), "a long, b long"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         percent: int = PERCENT) -> DataFrame:
     """One document of each component, with all its columns."""
-    kept = near_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col)).distinct()
+    kept = near_duplicates(docs, id_col, text_col, percent).where("kept").select(F.col(id_col)).distinct()
     return keep_listed(docs, kept, [id_col])
 
 

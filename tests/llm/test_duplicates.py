@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from schoolpulse.llm import exact_dedup, near_dedup
 from schoolpulse.llm.components import connected_components
 
@@ -52,13 +53,13 @@ def roots(nodes, links):
     return {n: root(n) for n in nodes}
 
 
-def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+def brute_force(texts: dict[int, str | None], percent: int = 85) -> dict[int, tuple[int, int]]:
     sets = {}
     for key, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[key] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     links = [(a, b) for a, b in itertools.combinations(sets, 2)
-             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     top = roots(sets, links)
     return {k: (len(s), top[k]) for k, s in sets.items()}
 
@@ -82,6 +83,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id for r in left.collect()} == {k for k, (_, top) in found.items() if k == top}
 
 
+def test_the_pipeline_drops_copies_from_80_percent_on(spark):
+    base = [prose(seed, 300) for seed in range(30, 36)]
+    texts = [edited(b, e, e * 7) for b in base for e in (0, 5, 6, 7, 8, 9)]
+    expected = {k for k, (_, top) in brute_force(dict(enumerate(texts)), 80).items() if k == top}
+    assert expected != {k for k, (_, top) in brute_force(dict(enumerate(texts))).items() if k == top}
+    left = corpus_pipeline.drop_near_copies(spark, documents(spark, texts), "")
+    assert {r.doc_id for r in left.collect()} == expected
+
+
 def test_blocks_of_a_crowded_bucket_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 8)
     base = prose(20, 300)
