@@ -35,6 +35,8 @@ from .components import connected_components
 SHINGLE_WORDS = 5
 MINIMA, MOST_ROWS = 100, 5
 PERCENT = 85  # least similarity of a link unless the caller gives another
+# Keys from here on stand for further texts under an id that has one already.
+SPARE_KEYS = 1 << 62
 # Documents of a cluster that one task compares with as many others.
 BLOCK = 256
 
@@ -264,9 +266,21 @@ def _across(open_: DataFrame, classes: DataFrame, texts: DataFrame, percent: int
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          percent: int = PERCENT) -> DataFrame:
-    """One document of each component, with all its columns."""
-    kept = near_duplicates(docs, id_col, text_col, percent).where("kept").select(F.col(id_col)).distinct()
-    return keep_listed(docs, kept, [id_col])
+    """One document of each component, with all its columns.
+
+    Rows with a null id all stay. Different texts under one id are documents of
+    their own; of rows that repeat both id and text one stays.
+    """
+    known = docs.where(F.col(id_col).isNotNull()).withColumn("__digest", F.xxhash64(text_col))
+    shared = settled(known.groupBy(F.col(id_col).alias("__id"))
+                     .agg(F.min("__digest").alias("__first"), F.max("__digest").alias("__last"))
+                     .where("__first < __last").select("__id", "__first"))
+    spare = F.lit(SPARE_KEYS) + F.shiftrightunsigned(F.xxhash64(id_col, "__digest"), 2)
+    keyed = (known.join(shared, F.col(id_col) == F.col("__id"), "left")
+             .withColumn("__key", F.when(F.col("__digest") != F.col("__first"), spare).otherwise(F.col(id_col).cast("long"))))
+    kept = near_duplicates(keyed, "__key", text_col, percent).where("kept").select("__key").distinct()
+    return (keep_listed(keyed, kept, ["__key"]).select(*docs.columns)
+            .union(docs.where(F.col(id_col).isNull())))
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

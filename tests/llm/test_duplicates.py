@@ -92,6 +92,15 @@ def test_the_pipeline_drops_copies_from_80_percent_on(spark):
     assert {r.doc_id for r in left.collect()} == expected
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    texts = [prose(seed, 60) for seed in range(40, 47)]
+    ids = [None, None, None, 5, 5, 5, 6, 6, 7]
+    docs = documents(spark, [*texts, texts[6], texts[4]], ids=ids)  # the last two are copies
+    left = near_dedup.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(r.text for r in left.collect()) == sorted(texts)
+
+
 def test_blocks_of_a_crowded_bucket_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 8)
     base = prose(20, 300)
