@@ -6,13 +6,13 @@ it came from. Host priors are counts by language over the whole corpus,
 smoothed towards the counts of the address suffix (com, org, ...), which are
 smoothed towards those of everything. A row never votes for its own prior.
 
-The trigram model is fitted on a bounded sample of rows that declare their
-language; all counts cover all rows.
+The trigram models are fitted on a bounded sample of the rows that declare each
+language, so rare languages have one too; all counts cover all rows.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import hashed_sample, keep_listed, read_table, settled
+from .common import keep_listed, read_table, settled
 
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 8000  # of each language
+# Rows that a language needs for a model. In a small table, this share of all rows is enough.
+LEAST_ROWS = 5
 LEAST_SHARE = 0.01
 BINS = 1 << 14
 # Trigrams of one text depend on each other: a text counts as this many at most.
@@ -48,31 +50,31 @@ def trigram_bins(text: str) -> np.ndarray:
 def fit_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their log probabilities by trigram bin, from ``declared`` and ``text``.
 
-    A language needs ``LEAST_SHARE`` of the sample. The last column is the model
-    of text in no language: all bins alike.
+    The last column is the model of text in no language: all bins alike.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        rows: dict[str, int] = {}
         for batch in batches:
             for language, text in zip(*(batch.column(c).to_pylist() for c in ("declared", "text"))):
                 found = np.bincount(trigram_bins(text), minlength=BINS)
                 counts[language] = counts.get(language, 0) + found
-                rows[language] = rows.get(language, 0) + 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.string()), pa.array(list(rows.values()), pa.int64()),
-             pa.array([c.astype(np.float64).tobytes() for c in counts.values()], pa.binary())],
-            names=["declared", "n", "counts"])
-
-    sample = hashed_sample(labelled.where("declared IS NOT NULL AND text IS NOT NULL"), "key", SAMPLE_ROWS)
-    parts = (sample.select("declared", "text").coalesce(8)
-             .mapInArrow(count, "declared string, n long, counts binary").collect())
-    rows, bins = Counter(), defaultdict(lambda: np.zeros(BINS))
-    for part in parts:
-        rows[part["declared"]] += part["n"]
+            [pa.array(list(counts), pa.string()), pa.array([c.astype(np.float64).tobytes() for c in counts.values()], pa.binary())],
+            names=["declared", "counts"])
+
+    known = labelled.where("declared IS NOT NULL AND text IS NOT NULL")
+    rows = {r["declared"]: r["count"] for r in known.groupBy("declared").count().collect()}  # by two letters, so few
+    enough = min(LEAST_ROWS, max(2, LEAST_SHARE * sum(rows.values())))
+    languages = sorted(k for k, n in rows.items() if n >= enough)
+    limits = labelled.sparkSession.createDataFrame(
+        [(k, int(min(1.0, SAMPLE_ROWS / rows[k]) * (1 << 30))) for k in languages], "declared string, below long")
+    sample = (known.join(F.broadcast(limits), "declared")
+              .where(F.pmod(F.xxhash64(F.lit(7), "key"), F.lit(1 << 30)) < F.col("below")))
+    bins = defaultdict(lambda: np.zeros(BINS))
+    for part in (sample.select("declared", "text").repartition(8, "declared")
+                 .mapInArrow(count, "declared string, counts binary").collect()):
         bins[part["declared"]] += np.frombuffer(part["counts"])
-    languages = sorted(k for k, n in rows.items() if n >= max(2, LEAST_SHARE * rows.total()))
-    table = [np.log(0.9 * bins[k] / bins[k].sum() + 0.1 / BINS) for k in languages]
+    table = [np.log(0.9 * bins[k] / max(1, bins[k].sum()) + 0.1 / BINS) for k in languages]
     return languages, np.stack([*table, np.full(BINS, -np.log(BINS))], axis=1)
 
 
@@ -84,10 +86,12 @@ def identify_languages(texts: DataFrame) -> DataFrame:
     """The language of every row of ``texts``: key, text, declared, host.
 
     ``key`` identifies a row for sampling only; further columns come along,
-    ``text`` doesn't. Adds ``language`` (``und`` if ``kept`` is false) and ``confidence``.
+    ``text`` doesn't. Adds ``language`` (``und`` if ``kept`` is false), ``confidence`` and ``kept``.
     A row is kept if it has letters, some language explains it better than
     chance, and that language is more likely than all others together. Any
     column may be null: a missing text is not kept, missing evidence is neutral.
+    If no language is declared often enough to be known, nothing speaks against a
+    text: all rows with letters are kept, as ``und``.
     """
     code = F.lower(F.substring(F.trim("declared"), 1, 2))
     texts = texts.withColumn("declared", F.when(code.rlike("^[a-z]{2}$"), code))
@@ -147,6 +151,8 @@ def identify_languages(texts: DataFrame) -> DataFrame:
               .withColumn("place", F.expr("array_position(log_odds, top)").cast("int"))
               .withColumn("confidence", 1 / _sum(F.transform("log_odds", lambda x: F.exp(x - F.col("top"))))))
     kept = (F.col("trigrams") > 0) & (F.col("place") < kinds) & (F.col("confidence") > LEAST_CONFIDENCE)
+    if not languages:
+        kept = F.col("trigrams") > 0
     names = F.array(*map(F.lit, [*languages, UNKNOWN]))
     return joined.select(*rest, F.when(kept, F.element_at(names, F.col("place"))).otherwise(UNKNOWN).alias("language"),
                          "confidence", kept.alias("kept"))

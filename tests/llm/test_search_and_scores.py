@@ -154,6 +154,22 @@ def test_languages(spark):
     assert language.drop_unidentified(documents(spark, [])).count() == 0
 
 
+def test_rare_languages_are_known(spark):
+    english = "the cat sat on the mat and looked at the old house with the green door".split()
+    greek = "η γάτα κάθεται στο χαλί και κοιτάζει το παλιό σπίτι με την πράσινη πόρτα".split()
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(greek if k < 6 else english, k=30)) for k in range(1000)]
+    docs = documents(spark, texts, ["el" if k < 6 else "en" for k in range(1000)])
+    rows = docs.selectExpr("doc_id AS key", "text", "lang AS declared", "source AS host")
+    found = {r.key: r.language for r in language.identify_languages(rows).collect()}
+    assert all(found[k] == ("el" if k < 6 else "en") for k in range(1000))
+
+
+def test_texts_stay_if_no_language_is_declared(spark):
+    docs = documents(spark, [prose(1, 40), prose(2, 40), "", None], [None] * 4)
+    assert {r.doc_id for r in language.drop_unidentified(docs).collect()} == {0, 1}
+
+
 def test_page_evidence(spark):
     # A made-up page.
     page = (1, "https://Example.org:80/a", "<html lang='de-AT'><script>x()</script><p>Guten&nbsp;Tag</p></html>")
