@@ -7,7 +7,8 @@ the shards are one multinomial draw whose total is the source's quota: the
 shards vary as a mix should, the whole corpus meets its targets. Slot ``k`` of
 a source takes the block at place ``k`` of a pseudorandom permutation of the
 source's blocks, starting over after the last block, and blocks join the
-documents they came from by index.
+documents they came from by index. A copy of a document stays in one piece: it
+lies in the shard, and at the place, of the slot that holds its first words.
 
 The permutation is the swap-or-not shuffle: in every round an index and its
 mirror image change places or not, by a hash of the pair. It is a bijection
@@ -70,7 +71,11 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 
 def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as slots: output shard, source, and the block that fills the slot."""
+    """The mix as slots: output shard, source, the block that fills the slot, and its ``turn``.
+
+    ``turn`` is the slot's place among those of its source, from 0 to 1, so that
+    slots of all sources alternate when ordered by it.
+    """
     blocks = F.ceil(F.col("source_size") / block_words)
     quotas = (targets.where("source_size > 0")
               .withColumn("blocks", blocks)
@@ -80,10 +85,11 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     chunks = (quotas.select("source_no", "blocks", "slots", "shards",
                             F.explode(F.expr(f"sequence(0L, (slots - 1) div {CHUNK})")).alias("chunk"))
               .repartition("source_no", "chunk"))
-    slots = chunks.select("source_no", "blocks", "shards", F.explode(F.expr(
+    slots = chunks.select("source_no", "blocks", "slots", "shards", F.explode(F.expr(
         f"sequence(chunk * {CHUNK}, least(slots, (chunk + 1) * {CHUNK}) - 1)")).alias("slot"))
     return slots.select(
         F.pmod(F.xxhash64("source_no", "slot"), F.col("shards")).alias("shard"), "source_no", "slot",
+        ((F.col("slot") + 0.5) / F.col("slots")).alias("turn"),
         permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.col("source_no")).alias("block"))
 
 
@@ -109,8 +115,9 @@ def mixed_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  source_col: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
     """The pieces of every document that lie in one block, and how often the mix takes them.
 
-    ``start`` counts the words of the document before the piece. A document
-    without words has one piece of length 0.
+    ``start`` counts the words of the document before the piece. ``takes`` has the
+    turn and the shard of each time, in order. A document without words has one
+    piece of length 0.
     """
     sizes = settled(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
@@ -118,7 +125,7 @@ def mixed_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     targets = settled(source_targets(sizes))
     times = draw_slots(targets, block_words).groupBy("source_no", "block").agg(
-        F.count(F.lit(1)).alias("times"))
+        F.count(F.lit(1)).alias("times"), F.array_sort(F.collect_list(F.struct("turn", "shard"))).alias("takes"))
     whole = F.expr(f"CASE WHEN size > 0 THEN sequence(place div {block_words}, "
                    f"(place + size - 1) div {block_words}) END")
     pieces = (placed(sizes, targets).withColumn("block", F.explode_outer(whole))
@@ -128,7 +135,7 @@ def mixed_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .select("row", "id", "digest", "source", "size", "source_size", "target",
                     F.coalesce("start", F.lit(0)).alias("start"),
                     F.coalesce(F.col("end") - F.col("start"), F.lit(0)).alias("length"),
-                    F.coalesce("times", F.lit(0)).alias("times")))
+                    F.coalesce("times", F.lit(0)).alias("times"), "takes"))
 
 
 def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -144,21 +151,16 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select(F.col("id").alias(id_col), "size", "source_size", "target", "taken"))
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  source_col: str = "source") -> DataFrame:
-    """The mixed corpus with the columns of ``docs``: one row per copy of a document.
-
-    A copy holds the document's words in the blocks drawn for it, in order; a
-    copy with all words is the text as it was. Documents that the mix leaves
-    out, and those without words, have no row. ``n_chars`` follows the text
-    where the table has that column.
-    """
+def sharded_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   source_col: str = "source") -> DataFrame:
+    """The rows of ``mix_documents`` in no order, with their ``__shard`` and ``__turn``."""
     taken = (mixed_pieces(docs, id_col, text_col, source_col).where("times > 0 and length > 0")
-             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+             .select("row", "id", "digest", "size", "start", "length", F.posexplode("takes").alias("copy", "take"))
              .groupBy("row", "id", "digest", "size", "copy")
              .agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("pieces"),
-                  F.sum("length").alias("words"))
-             .select(F.struct("size", "pieces", "words").alias("__plan"),
+                  F.sum("length").alias("words"), F.min_by("take", "start").alias("first"))
+             .select(F.col("first.shard").alias("__shard"), F.col("first.turn").alias("__turn"),
+                     F.struct("size", "pieces", "words").alias("__plan"),
                      F.col("id").alias("__id"), F.col("digest").alias("__digest")))
     one = Window.partitionBy("__own_id", "__own_digest").orderBy("__own_id")
     texts = (docs.withColumn("__own_id", F.col(id_col)).withColumn("__own_digest", F.xxhash64(text_col))
@@ -172,7 +174,21 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .withColumn(text_col, text))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+    return mixed.select(*docs.columns, "__shard", "__turn")
+
+
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  source_col: str = "source") -> DataFrame:
+    """The mixed corpus with the columns of ``docs``: one row per copy of a document.
+
+    A copy holds the document's words in the blocks drawn for it, in order; a
+    copy with all words is the text as it was. Documents that the mix leaves
+    out, and those without words, have no row. ``n_chars`` follows the text
+    where the table has that column. Each partition holds whole shards, in slot
+    order, so copies of one document lie far apart.
+    """
+    mixed = sharded_copies(docs, id_col, text_col, source_col)
+    return mixed.repartition("__shard").sortWithinPartitions("__shard", "__turn").select(*docs.columns)
 
 
 def mix_report_job(spark: SparkSession, root: str) -> DataFrame:

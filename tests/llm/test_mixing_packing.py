@@ -52,6 +52,23 @@ def test_mixed_documents_hold_the_reported_words(spark):
     assert dict(words) == {k: n for k, n in report.items() if n}
 
 
+def test_shards_have_their_drawn_counts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 100)
+    sources = ["a"] * 40 + ["b"] * 300 + ["c"] * 100
+    docs = documents(spark, [prose(k, mixing.BLOCK_WORDS) for k in range(440)], sources=sources)  # a block each
+    sizes = docs.select("source", F.lit(mixing.BLOCK_WORDS).cast("long").alias("size"))
+    drawn = mixing.draw_slots(mixing.source_targets(sizes)).groupBy("shard", "source_no").count().collect()
+    found = mixing.sharded_copies(docs).groupBy("__shard", "source").count().collect()
+    assert {(r[0], "abc"[r[1] - 1]): r[2] for r in drawn} == {(r[0], r[1]): r[2] for r in found}
+    assert len({r[0] for r in found}) > 3
+
+
+def test_copies_of_a_document_lie_apart(spark):
+    docs = documents(spark, [prose(k, 200) for k in range(120)], sources=["a"] * 20 + ["b"] * 100)
+    order = [r.doc_id for r in mixing.mix_documents(docs).collect()]
+    assert len(order) > len(set(order)) and all(a != b for a, b in zip(order, order[1:]))
+
+
 def test_packing_round_trip(spark):
     texts = [*ODD, "two  spaces ", "<|endoftext|>", *(prose(k, 5 * k) for k in range(150))]
     docs = documents(spark, texts).repartition(5)
