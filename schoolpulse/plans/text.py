@@ -212,4 +212,4 @@ def cluster_texts(vectors: DataFrame, text_col: str = "question", vec_col: str =
 def cluster_question_texts_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct question texts clustered by embedding, k chosen from 4 to 8."""
     texts = RawTables(spark, root).questions.select(F.col("question_text").alias("question"))
-    return cluster_texts(embed_texts(texts, "question", HashedNgramEncoder(dim=64)))
+    return cluster_texts(embed_texts(texts, "question"))

@@ -61,3 +61,9 @@ def test_daily_voters_within_five_percent(spark, odd_dir):
     for ds, v, u, c in exact:
         r = got[ds]
         assert r.votes == v and abs(r.voters - u) <= 0.05 * u and abs(r.chosen_users - c) <= 0.05 * c
+
+
+def test_question_clusters_use_the_published_embedding(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(T, "cluster_texts", lambda vectors: vectors)
+    sizes = {len(r.embedding) for r in T.cluster_question_texts_job(spark, tiny_dir).collect()}
+    assert sizes == {len(r.embedding) for r in T.embed_question_texts_job(spark, tiny_dir).collect()}
