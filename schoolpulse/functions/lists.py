@@ -46,6 +46,7 @@ def json_list_state(c: Column | str) -> Column:
 def json_id_list(c: Column | str) -> Column:
     """A JSON array of integers as ``array<bigint>``; null when it is not one.
 
-    An array holding a non-integer element is not an integer list.
+    An array holding anything else, null included, is not an integer list.
     """
-    return parsed_json_array(c, "bigint")
+    ids = parsed_json_array(c, "bigint")
+    return F.when(~F.exists(ids, lambda x: x.isNull()), ids)

@@ -22,7 +22,7 @@ from ..functions.timeparts import before_day_end
 from ..sources.publish import published_path, replace_table
 from ..sources.raw import RawTables
 from .tables import exposure_from, vote_points_from
-from .text import question_categories
+from .text import categories_from
 
 KEYS = ["question_id", "user_id", "question_piece_id"]
 
@@ -104,12 +104,12 @@ def question_metrics_alltime(exposure: DataFrame, vote_points: DataFrame,
 
 def metrics_daily_from(raw: RawTables, as_of=None) -> DataFrame:
     return question_metrics_daily(exposure_from(raw), vote_points_from(raw, as_of),
-                                  question_categories(raw.questions), as_of)
+                                  categories_from(raw), as_of)
 
 
 def metrics_alltime_from(raw: RawTables) -> DataFrame:
     return question_metrics_alltime(exposure_from(raw), vote_points_from(raw),
-                                    question_categories(raw.questions))
+                                    categories_from(raw))
 
 
 def question_metrics_daily_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from ..sources.publish import published_path, replace_partitions, replace_table
+from ..sources.publish import published_path, read_partition, replace_partitions, replace_table, versions
 from ..sources.raw import RawTables
-from .metrics import question_metrics_daily
+from .metrics import MEASURES, question_metrics_daily
 from .tables import activity_counts, question_exposure, user_features, user_profile, vote_points
-from .text import question_categories
+from .text import categories_from
 
 PUBLISHED = ["user_profile", "question_exposure", "vote_points", "user_features",
              "question_metrics_daily"]
@@ -55,7 +55,7 @@ def daily_refresh(spark: SparkSession, root: str, out_root: str, as_of=None) ->
                              raw.unique("promotion_receipts"), raw.unique("payments"))
     publish("user_features", user_features(profile, counts))
     publish("question_metrics_daily",
-            question_metrics_daily(exposure, attribution, question_categories(raw.questions), as_of),
+            question_metrics_daily(exposure, attribution, categories_from(raw), as_of),
             ["ds"])
     parts = [written[name].agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in PUBLISHED]
@@ -72,6 +72,20 @@ def daily_refresh_job(spark: SparkSession, root: str, as_of=None, out_root: str
     return daily_refresh(spark, root, out, as_of)
 
 
+def metrics_of_day_job(spark: SparkSession, root: str, ds: dt.date = dt.date(2023, 5, 8),
+                       as_of: dt.date = dt.date(2024, 5, 31), out_root: str | None = None) -> DataFrame:
+    """One day of the question metrics that the daily refresh for ``as_of`` published.
+
+    Only that day's partition is read. Without a published table under
+    ``out_root`` the refresh runs first.
+    """
+    out = out_root or published_path(spark, root, f"as-of-{as_of}")
+    table = f"{out.rstrip('/')}/question_metrics_daily"
+    if not versions(spark, table):
+        daily_refresh(spark, root, out, as_of)
+    return read_partition(spark, table, "ds", ds).select("ds", "question_id", "question_text", "category_nlp", *MEASURES)
+
+
 def user_features_snapshot(spark: SparkSession, root: str, history_path: str,
                            as_of: dt.date | str) -> DataFrame:
     """Write today's features as the ``ds = as_of`` partition of a history table.

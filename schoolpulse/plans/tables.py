@@ -168,26 +168,38 @@ def event_info(receipts: DataFrame, promotions: DataFrame) -> DataFrame:
         "plus_point_event", "created_at_event")
 
 
-def activity_counts(ledger: DataFrame, votes: DataFrame, receipts: DataFrame,
-                    payments: DataFrame) -> DataFrame:
-    """Seven per-user activity counts in one aggregation over the tagged logs.
+def activity_log(ledger: DataFrame, votes: DataFrame, receipts: DataFrame,
+                 payments: DataFrame) -> DataFrame:
+    """All counted activity as (``user_id``, ``kind``, ``created_at``); kinds are places in COUNT_COLUMNS.
 
-    Inputs must hold each distinct row once. Each log contributes narrow
-    (user_id, kind) rows; a single ``groupBy`` with map-side partial counts
-    then yields every count, so a heavily chosen user is pre-reduced before
-    the shuffle.
+    Inputs must hold each distinct row once.
     """
-    tagged = (
+    row = lambda user, kind: (F.col(user).alias("user_id"), kind.alias("kind"), "created_at")
+    return (
         ledger.where(F.col("delta_point") != 0).select(
-            "user_id", F.when(F.col("delta_point") < 0, F.lit(0)).otherwise(F.lit(1)).alias("kind"))
-        .unionByName(votes.select("user_id", F.lit(2).alias("kind")))
-        .unionByName(votes.select(F.col("chosen_user_id").alias("user_id"), F.lit(3).alias("kind")))
-        .unionByName(receipts.select("user_id", F.lit(4).alias("kind")))
+            *row("user_id", F.when(F.col("delta_point") < 0, F.lit(0)).otherwise(F.lit(1))))
+        .unionByName(votes.select(*row("user_id", F.lit(2))))
+        .unionByName(votes.select(*row("chosen_user_id", F.lit(3))))
+        .unionByName(receipts.select(*row("user_id", F.lit(4))))
         .unionByName(payments.where(F.col("status").isin("paid", "failed")).select(
-            "user_id", F.when(F.col("status") == "paid", F.lit(5)).otherwise(F.lit(6)).alias("kind")))
+            *row("user_id", F.when(F.col("status") == "paid", F.lit(5)).otherwise(F.lit(6)))))
         .where(F.col("user_id").isNotNull()))
-    return tagged.groupBy("user_id").agg(*[
-        F.count_if(F.col("kind") == i).alias(name) for i, name in enumerate(COUNT_COLUMNS)])
+
+
+def count_kinds() -> list[F.Column]:
+    """One count for each of COUNT_COLUMNS over rows of ``activity_log``."""
+    return [F.count_if(F.col("kind") == i).alias(name) for i, name in enumerate(COUNT_COLUMNS)]
+
+
+def activity_counts(ledger: DataFrame, votes: DataFrame, receipts: DataFrame,
+                    payments: DataFrame) -> DataFrame:
+    """Seven per-user activity counts in one aggregation over the tagged logs.
+
+    Each log contributes narrow (user_id, kind) rows; a single ``groupBy`` with
+    map-side partial counts then yields every count, so a heavily chosen user is
+    pre-reduced before the shuffle.
+    """
+    return activity_log(ledger, votes, receipts, payments).groupBy("user_id").agg(*count_kinds())
 
 
 def with_counts(df: DataFrame, counts: DataFrame) -> DataFrame:

@@ -3,15 +3,13 @@
 Only distinct texts reach Python workers, in Arrow batches; similarities,
 labels and cluster assignment run as JVM expressions or MLlib jobs.
 
-The encoder is pluggable: any callable mapping a pandas Series of texts to a
-2-D float array. A pretrained sentence model can be wrapped that way and is
-loaded once per task. Without one, ``HashedNgramEncoder`` gives deterministic
-character n-gram embeddings that need no model files.
+The encoder is any callable mapping a pandas Series of texts to a 2-D float
+array, and is loaded once per task. The jobs use ``WordPieceEncoder`` with the
+pretrained vectors of the ``encoder_tokens`` table.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..functions.vectors import cosine_similarity
+from ..session import shared_dir
 from ..sources.raw import RawTables
 
 # Topic categories and phrases typical of each; a category's prototype is the
@@ -38,61 +37,83 @@ SIMILARITY_THRESHOLD = 0.35
 Encoder = Callable[[pd.Series], np.ndarray]
 
 
-class HashedNgramEncoder:
-    """Character n-gram counts hashed into ``dim`` buckets, L2-normalised.
+# An encoder's vocabulary goes to every task, so it must be a vocabulary: at most
+# 128 MB of vectors of 64 numbers.
+MOST_TOKENS = 500_000
 
-    Deterministic across processes (CRC32 hashing), so the same text always
-    gets the same vector on every executor.
-    """
 
-    def __init__(self, dim: int = 256, ngrams: tuple[int, ...] = (1, 2, 3)):
-        self.dim = dim
-        self.ngrams = ngrams
+class WordPieceEncoder:
+    """Sentence vectors from pretrained vectors of words and word pieces.
+
+    Every word is cut from its start into the longest pieces that are known;
+    letters in no known piece are skipped. The vector of a text is the sum over
+    its pieces, scaled to length 1, so that words with a meaning of their own,
+    whose vectors are long, outweigh particles and fragments. A text without any
+    known piece gets the zero vector.
+    """
 
-    def _one(self, text: str) -> np.ndarray:
-        vec = np.zeros(self.dim, dtype=np.float32)
-        t = " ".join(str(text).split())
-        for n in self.ngrams:
-            for i in range(max(len(t) - n + 1, 0)):
-                vec[zlib.crc32(t[i:i + n].encode("utf-8")) % self.dim] += 1.0
-        length = float(np.linalg.norm(vec))
-        return vec / length if length > 0 else vec
+    def __init__(self, vectors: dict[str, np.ndarray]):
+        if not vectors:
+            raise ValueError("the encoder has no tokens")
+        self.places = {token: k for k, token in enumerate(vectors)}
+        self.vectors = np.stack(list(vectors.values())).astype(np.float64)
+        self.longest = max(map(len, vectors))
+
+    @classmethod
+    def from_tokens(cls, tokens: DataFrame) -> WordPieceEncoder:
+        """The encoder of a table with ``token`` and ``vector``."""
+        rows = tokens.select("token", "vector").orderBy("token").limit(MOST_TOKENS + 1).collect()
+        if len(rows) > MOST_TOKENS:
+            raise ValueError(f"an encoder has at most {MOST_TOKENS} tokens")
+        return cls({r.token: np.array(r.vector) for r in rows})
+
+    def pieces(self, text: str) -> list[int]:
+        """Places of the known pieces of a text, in order."""
+        found = []
+        for word in text.split():
+            at = 0
+            while at < len(word):
+                ends = range(min(len(word), at + self.longest), at, -1)
+                end = next((e for e in ends if word[at:e] in self.places), None)
+                if end is not None:
+                    found.append(self.places[word[at:end]])
+                at = end or at + 1
+        return found
 
     def __call__(self, texts: pd.Series) -> np.ndarray:
-        if len(texts) == 0:
-            return np.zeros((0, self.dim), dtype=np.float32)
-        return np.stack([self._one(t) for t in texts.fillna("")])
+        out = np.zeros((len(texts), self.vectors.shape[1]), np.float32)
+        for k, text in enumerate(texts.fillna("")):
+            total = self.vectors[self.pieces(text)].sum(axis=0)
+            length = np.linalg.norm(total)
+            if length > 0:
+                out[k] = total / length
+        return out
 
 
-def embed_texts(df: DataFrame, col: str, encoder: Encoder | None = None,
-                out: str = "embedding") -> DataFrame:
+def embed_texts(df: DataFrame, col: str, encoder: Encoder, out: str = "embedding") -> DataFrame:
     """Embed each distinct non-null value of ``col`` once.
 
     Returns (``col``, ``out``) with ``out`` as ``array<float>``. The distinct
     runs before any Python, so repeated texts are encoded once.
     """
-    enc = encoder or HashedNgramEncoder()
-
     @pandas_udf("array<float>")
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            vectors = enc(texts)
+            vectors = encoder(texts)
             yield pd.Series([v.astype(np.float32) for v in vectors], index=texts.index)
 
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
     return distinct.select(col, _encode(F.col(col)).alias(out))
 
 
-def prototype_vectors(encoder: Encoder | None = None,
-                      seeds: dict[str, list[str]] = CATEGORY_SEEDS) -> dict[str, list[float]]:
+def prototype_vectors(encoder: Encoder, seeds: dict[str, list[str]] = CATEGORY_SEEDS) -> dict[str, list[float]]:
     """One prototype per category: the embedding of its joined seed phrases.
 
     Five short texts, encoded on the driver; the result is a handful of
     literal vectors, independent of the data size.
     """
-    enc = encoder or HashedNgramEncoder()
     texts = pd.Series([" ".join(phrases) for phrases in seeds.values()])
-    vectors = enc(texts)
+    vectors = encoder(texts)
     return {name: [float(x) for x in vec] for name, vec in zip(seeds, vectors)}
 
 
@@ -119,7 +140,7 @@ def categorize(vectors: DataFrame, prototypes: dict[str, list[float]], text_col:
                          *[F.col(f"`sim_{n}`") for n in names])
 
 
-def question_categories(questions: DataFrame, encoder: Encoder | None = None,
+def question_categories(questions: DataFrame, encoder: Encoder,
                         threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Category of every distinct catalogue question text."""
     texts = questions.select(F.col("question_text").alias("question"))
@@ -127,15 +148,23 @@ def question_categories(questions: DataFrame, encoder: Encoder | None = None,
                       threshold=threshold)
 
 
+def categories_from(raw: RawTables) -> DataFrame:
+    return question_categories(raw.questions, WordPieceEncoder.from_tokens(raw.encoder_tokens))
+
+
+def embedded_from(raw: RawTables) -> DataFrame:
+    texts = raw.questions.select(F.col("question_text").alias("question"))
+    return embed_texts(texts, "question", WordPieceEncoder.from_tokens(raw.encoder_tokens))
+
+
 def question_categories_job(spark: SparkSession, root: str) -> DataFrame:
     """Topic category of each distinct question text in the catalogue."""
-    return question_categories(RawTables(spark, root).questions)
+    return categories_from(RawTables(spark, root))
 
 
 def embed_question_texts_job(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct question text with its embedding, encoded once."""
-    texts = RawTables(spark, root).questions.select(F.col("question_text").alias("question"))
-    return embed_texts(texts, "question")
+    return embedded_from(RawTables(spark, root))
 
 
 # ------------------------------------------------------------ cleaning
@@ -185,31 +214,25 @@ def cluster_texts(vectors: DataFrame, text_col: str = "question", vec_col: str =
     The first k wins ties. Returns text, chosen k, cluster and that k's
     silhouette.
     """
-    from pyspark import StorageLevel
-
-    from ..operators.clustering import kmeans_fits, label_by_size, silhouette
-
-    dim = len(vectors.select(vec_col).first()[0])
-    cols = [f"e{i}" for i in range(dim)]
-    wide = vectors.select(text_col, *[F.col(vec_col)[i].cast("double").alias(c)
-                                      for i, c in enumerate(cols)])
-    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-    fits = kmeans_fits(wide, cols, ks, seed)
-    best = None
+    from ..operators.clustering import kmeans_fits, label_by_size, silhouettes
+
+    first = vectors.select(F.size(vec_col)).first()
+    cols = [f"e{i}" for i in range(first[0] if first else 0)]
+    shared_dir(vectors.sparkSession)  # makes sure a checkpoint folder is configured
+    wide = vectors.select(text_col, *[F.col(vec_col)[i].cast("double").alias(c) for i, c in enumerate(cols)]).checkpoint()
+    fits = kmeans_fits(wide, cols, ks, seed) if cols else {}
+    none = lambda kind: F.lit(None).cast(kind)
+    if not fits:
+        return wide.select(text_col, none("int").alias("k"), none("int").alias("cluster"), none("double").alias("silhouette"))
+    labelled = wide
     for k in sorted(fits):
-        labelled = label_by_size(wide, cols, fits[k])
-        score = silhouette(labelled, cols, "cluster").first()["silhouette"]
-        if best is None or score > best[0]:
-            best = (score, k, labelled)
-    if best is None:
-        return wide.select(text_col, F.lit(None).cast("int").alias("k"),
-                           F.lit(None).cast("int").alias("cluster"),
-                           F.lit(None).cast("double").alias("silhouette"))
-    score, k, labelled = best
-    return labelled.select(text_col, F.lit(k).alias("k"), "cluster", F.lit(score).alias("silhouette"))
+        labelled = label_by_size(labelled, cols, fits[k], f"cluster_{k}")
+    scores = silhouettes(labelled, cols, [f"cluster_{k}" for k in sorted(fits)]).first().asDict()
+    k = max(sorted(fits), key=lambda k: scores[f"cluster_{k}"])
+    return labelled.select(text_col, F.lit(k).alias("k"), F.col(f"cluster_{k}").alias("cluster"),
+                           F.lit(scores[f"cluster_{k}"]).alias("silhouette"))
 
 
 def cluster_question_texts_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct question texts clustered by embedding, k chosen from 4 to 8."""
-    texts = RawTables(spark, root).questions.select(F.col("question_text").alias("question"))
-    return cluster_texts(embed_texts(texts, "question"))
+    return cluster_texts(embedded_from(RawTables(spark, root)))

@@ -7,6 +7,8 @@ changes nothing for them, and a query that still reads the version before is
 not disturbed. Nothing is renamed, which object stores would do by copying.
 Earlier versions stay until the owner of the folder removes them.
 ``replace_partitions`` rewrites only the partitions present in the new data.
+A history is a table of the catalogue, known by its name, that ``add_snapshots``
+extends by partitions.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
@@ -37,6 +40,14 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(finished[-1])
 
 
+def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFrame:
+    """One partition of the newest version of a published table; no rows if it has none.
+
+    Spark compares the value with the folder names, so no other partition is read.
+    """
+    return read_published(spark, path).where(F.col(column) == F.lit(value))
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   compression: str = "snappy") -> DataFrame:
     """Publish ``df`` as the table at ``path`` in place of any earlier version; returns it as written."""
@@ -64,3 +75,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", compression).partitionBy(*partition_by).parquet(path))
     return path
+
+
+def add_snapshots(df: DataFrame, table: str, location: str, snapshot: str = "ds") -> DataFrame:
+    """Append the snapshots in ``df`` to the named table and return the whole table, read by its name.
+
+    A snapshot that the table already has is replaced, so a rerun leaves no second
+    copy; all others stay. The files lie at ``location``. A session whose
+    catalogue doesn't know the table registers it there with what it holds.
+    """
+    spark = df.sparkSession
+    replace_partitions(df.hint("rebalance", snapshot), location, [snapshot])
+    if not spark.catalog.tableExists(table):
+        columns = [f for f in df.schema.fields if f.name != snapshot] + [df.schema[snapshot]]
+        spark.sql(f"CREATE TABLE {table} ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in columns)}) "
+                  f"USING parquet PARTITIONED BY ({snapshot}) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schemas import RAW_SCHEMAS, REPEATABLE_TABLES
+from .schemas import MODEL_SCHEMAS, RAW_SCHEMAS, REPEATABLE_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -29,7 +29,7 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     checked against the files' own schema once per application; later reads
     apply the declared schema directly and skip footer inference.
     """
-    declared = RAW_SCHEMAS[name]
+    declared = (RAW_SCHEMAS | MODEL_SCHEMAS)[name]
     path = table_path(root, name)
     key = (spark.sparkContext.applicationId, path)
     if key in _VERIFIED:
@@ -62,7 +62,7 @@ class RawTables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_SCHEMAS:
+        if name.startswith("_") or name not in RAW_SCHEMAS | MODEL_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_raw(self.spark, self.root, name)

@@ -48,6 +48,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "withdrawals": _schema(("id", L), ("reason", S), ("created_at", TS)),
 }
 
+# Model files that come with the tables: the pieces of words that the text encoder
+# knows, and their vectors.
+MODEL_SCHEMAS: dict[str, T.StructType] = {
+    "encoder_tokens": _schema(("id", L), ("token", S), ("vector", T.ArrayType(T.FloatType()))),
+}
+
 # Tables whose exported rows may arrive more than once; an exact copy of a row
 # is the same fact and counts once wherever these tables are counted.
 REPEATABLE_TABLES = ("attendance", "point_history", "payments", "promotion_receipts",

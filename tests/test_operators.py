@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from schoolpulse.operators import clustering as K
+from schoolpulse.operators.joins import join_in_blocks
 from schoolpulse.operators.quantiles import quantiles
 
 
@@ -32,9 +33,18 @@ def test_blocked_silhouette_is_exact(spark, block):
     labels[59] = 3  # a singleton cluster
     rows = [(int(c), *map(float, p)) for c, p in zip(labels, x)]
     df = spark.createDataFrame(rows, "c int, a double, b double, z double")
-    got = K.silhouette(df, ["a", "b", "z"], "c", block_points=block).first()
-    assert got.points == 60
-    assert abs(got.silhouette - _brute_silhouette(x, labels)) < 1e-9
+    df = df.withColumn("half", (df.c > 1).cast("int"))
+    got = K.silhouettes(df, ["a", "b", "z"], ["c", "half"], block).first()
+    assert abs(got.c - _brute_silhouette(x, labels)) < 1e-9
+    assert abs(got.half - _brute_silhouette(x, labels > 1)) < 1e-9
+    assert K.silhouette_scores(df, ["a", "b", "z"], ["c"], block).agg({"__w": "sum"}).first()[0] == 60
+
+
+def test_join_in_blocks_equals_a_join(spark):
+    left = spark.createDataFrame([(k % 3 if k < 50 else 7, k) for k in range(90)] + [(None, 1)], "k long, a long")
+    right = spark.createDataFrame([(k % 4 if k < 30 else 7, k) for k in range(80)] + [(None, 2)], "k long, b long")
+    got = join_in_blocks(left, right, "k", "a", "b", block=6)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, left.join(right, "k").collect()))
 
 
 def test_grouped_quantiles_with_a_hot_group(spark):

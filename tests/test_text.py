@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
+
 from schoolpulse.plans import metrics as M
 from schoolpulse.plans import text as T
+from schoolpulse.sources.raw import RawTables
 from tests.compare import assert_same, duck
 
 
@@ -18,15 +22,45 @@ def test_cleaning_drops_particles_and_frequent_words(spark):
     assert got == {texts[0]: "도서관 만날", texts[1]: "piano 연주 멋진", texts[2]: "우산 빌려줄", "?": ""}
 
 
+def encoder(**vectors):
+    return T.WordPieceEncoder({token: np.array(v, float) for token, v in vectors.items()})
+
+
+def test_words_are_cut_into_their_longest_known_pieces():
+    own = encoder(play=[4, 0], player=[0, 4], er=[0, 0.5], s=[0.5, 0])
+    shown = lambda text: [list(own.places)[k] for k in own.pieces(text)]
+    assert shown("players  play xers?") == ["player", "s", "play", "er", "s"]
+    vectors = own(pd.Series(["play er", None, "", "??"]))
+    assert np.allclose(np.linalg.norm(vectors[0]), 1) and not vectors[1:].any()
+
+
+def test_related_texts_are_more_alike_than_unrelated_ones(spark, tiny_dir):
+    own = T.WordPieceEncoder.from_tokens(RawTables(spark, tiny_dir).encoder_tokens)
+    # Made-up questions: two on looks, two on kindness, two on games.
+    texts = ["눈빛이 멋진 친구는?", "얼굴과 스타일이 좋은 사람", "친절하고 다정한 친구는?", "배려심이 깊은 사람",
+             "게임을 잘하는 친구는?", "그림과 노래를 즐기는 사람"]
+    alike = (v := own(pd.Series(texts))) @ v.T
+    for k in range(0, 6, 2):
+        assert alike[k, k + 1] > max(alike[k, j] for j in range(6) if j // 2 != k // 2)
+
+
+def test_categories_cover_every_text_and_follow_the_similarities(spark, tiny_dir):
+    rows = T.question_categories_job(spark, tiny_dir).collect()
+    assert len(rows) == len({r.question for r in rows}) and len({r.category_nlp for r in rows}) == 6
+    for r in rows:
+        best = max(T.CATEGORY_SEEDS, key=lambda c: r[f"sim_{c}"])
+        assert r.category_nlp == (best if r.max_similarity >= T.SIMILARITY_THRESHOLD else T.OTHER_CATEGORY)
+
+
 def test_embedding_once_per_text_and_deterministic(spark):
+    own = encoder(a=[1, 2], b=[2, 1])
     df = spark.createDataFrame([("a b",), ("a b",), ("c",), (None,)], "question string")
-    e1 = {r.question: list(r.embedding) for r in T.embed_texts(df, "question").collect()}
-    e2 = {r.question: list(r.embedding) for r in T.embed_texts(df.repartition(3), "question").collect()}
+    e1 = {r.question: list(r.embedding) for r in T.embed_texts(df, "question", own).collect()}
+    e2 = {r.question: list(r.embedding) for r in T.embed_texts(df.repartition(3), "question", own).collect()}
     assert sorted(e1) == ["a b", "c"] and e1 == e2
 
 
 def test_cluster_texts_picks_best_k(spark):
-    import numpy as np
     rng = np.random.default_rng(0)
     rows = [(f"t{c}-{i}", [float(10 * c + rng.normal()), float(rng.normal())])
             for c in range(5) for i in range(12)]
