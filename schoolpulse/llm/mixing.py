@@ -7,8 +7,9 @@ the shards are one multinomial draw whose total is the source's quota: the
 shards vary as a mix should, the whole corpus meets its targets. Slot ``k`` of
 a source takes the block at place ``k`` of a pseudorandom permutation of the
 source's blocks, starting over after the last block, and blocks join the
-documents they came from by index. A copy of a document stays in one piece: it
-lies in the shard, and at the place, of the slot that holds its first words.
+documents they came from by index. Blocks that are neighbours in a document stay
+together: each run of them is one text, cut from the document as it stands, in the
+shard and at the place of the slot that holds its first words.
 
 The permutation is the swap-or-not shuffle: in every round an index and its
 mirror image change places or not, by a hash of the pair. It is a bijection
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from .common import WORD, read_table, settled
 
+GAP = r"[\x20\x09-\x0D]"
 BLOCK_WORDS = 64
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
@@ -84,7 +86,7 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
               .where("slots > 0"))
     chunks = (quotas.select("source_no", "blocks", "slots", "shards",
                             F.explode(F.expr(f"sequence(0L, (slots - 1) div {CHUNK})")).alias("chunk"))
-              .repartition("source_no", "chunk"))
+              .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "chunk"))
     slots = chunks.select("source_no", "blocks", "slots", "shards", F.explode(F.expr(
         f"sequence(chunk * {CHUNK}, least(slots, (chunk + 1) * {CHUNK}) - 1)")).alias("slot"))
     return slots.select(
@@ -131,7 +133,7 @@ def mixed_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pieces = (placed(sizes, targets).withColumn("block", F.explode_outer(whole))
               .withColumn("start", F.greatest(F.col("block") * block_words - F.col("place"), F.lit(0)))
               .withColumn("end", F.least((F.col("block") + 1) * block_words - F.col("place"), F.col("size"))))
-    return (pieces.join(times, ["source_no", "block"], "left")
+    return (pieces.join(times.hint("merge"), ["source_no", "block"], "left")  # grows with the corpus
             .select("row", "id", "digest", "source", "size", "source_size", "target",
                     F.coalesce("start", F.lit(0)).alias("start"),
                     F.coalesce(F.col("end") - F.col("start"), F.lit(0)).alias("length"),
@@ -151,43 +153,48 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select(F.col("id").alias(id_col), "size", "source_size", "target", "taken"))
 
 
-def sharded_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   source_col: str = "source") -> DataFrame:
+def sharded_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  source_col: str = "source") -> DataFrame:
     """The rows of ``mix_documents`` in no order, with their ``__shard`` and ``__turn``."""
-    taken = (mixed_pieces(docs, id_col, text_col, source_col).where("times > 0 and length > 0")
-             .select("row", "id", "digest", "size", "start", "length", F.posexplode("takes").alias("copy", "take"))
-             .groupBy("row", "id", "digest", "size", "copy")
-             .agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("pieces"),
-                  F.sum("length").alias("words"), F.min_by("take", "start").alias("first"))
-             .select(F.col("first.shard").alias("__shard"), F.col("first.turn").alias("__turn"),
-                     F.struct("size", "pieces", "words").alias("__plan"),
-                     F.col("id").alias("__id"), F.col("digest").alias("__digest")))
+    own = Window.partitionBy("row", "copy").orderBy("start")
+    follows = F.lag(F.col("start") + F.col("length")).over(own).eqNullSafe(F.col("start"))
+    runs = (mixed_pieces(docs, id_col, text_col, source_col).where("times > 0 and length > 0")
+            .select("row", "id", "digest", "size", "start", "length", F.posexplode("takes").alias("copy", "take"))
+            .withColumn("new", (~follows).cast("int")).withColumn("run", F.sum("new").over(own))
+            .groupBy("row", "id", "digest", "size", "copy", "run")
+            .agg(F.min("start").alias("start"), F.sum("length").alias("words"), F.min_by("take", "start").alias("take"))
+            .groupBy("id", "digest", "size").agg(F.collect_list(F.struct("take", "start", "words")).alias("__runs"))
+            .withColumnsRenamed({"id": "__id", "digest": "__digest", "size": "__size"}))
     one = Window.partitionBy("__own_id", "__own_digest").orderBy("__own_id")
     texts = (docs.withColumn("__own_id", F.col(id_col)).withColumn("__own_digest", F.xxhash64(text_col))
              .withColumn("__copy", F.row_number().over(one)).where("__copy = 1"))
-    words = F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0))
-    parts = F.flatten(F.transform(F.col("__plan.pieces"), lambda p: F.slice(
-        words, (p["start"] + 1).cast("int"), p["length"].cast("int"))))
-    text = F.when(F.col("__plan.words") == F.col("__plan.size"), F.col(text_col)).otherwise(F.array_join(parts, " "))
-    mixed = (texts.join(taken, F.col("__own_id").eqNullSafe(F.col("__id"))
-                        & (F.col("__own_digest") == F.col("__digest")))
-             .withColumn(text_col, text))
+
+    def cut(words: Column, run: Column) -> Column:
+        """The text from the run's first word to its last, with the white space between them."""
+        part = F.array_join(F.slice(words, (run["start"] + 1).cast("int"), run["words"].cast("int")), "")
+        whole = run["words"] == F.col("__size")
+        return F.struct(run["take"].alias("take"), F.when(whole, F.col(text_col)).otherwise(F.regexp_replace(part, f"^{GAP}+", "")).alias("text"))
+
+    spaced = F.regexp_extract_all(F.col(text_col), F.lit(f"{GAP}*{WORD}"), F.lit(0))  # found once for all runs
+    found = F.transform(F.array(spaced), lambda words: F.transform("__runs", lambda run: cut(words, run)))[0]
+    mixed = (texts.join(runs, F.col("__own_id").eqNullSafe(F.col("__id")) & F.col("__own_digest").eqNullSafe(F.col("__digest")))
+             .withColumn("__found", F.explode(found)).withColumn(text_col, F.col("__found.text")))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns, "__shard", "__turn")
+    return mixed.select(*docs.columns, F.col("__found.take.shard").alias("__shard"), F.col("__found.take.turn").alias("__turn"))
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   source_col: str = "source") -> DataFrame:
-    """The mixed corpus with the columns of ``docs``: one row per copy of a document.
+    """The mixed corpus with the columns of ``docs``: one row per text that the mix takes.
 
-    A copy holds the document's words in the blocks drawn for it, in order; a
-    copy with all words is the text as it was. Documents that the mix leaves
-    out, and those without words, have no row. ``n_chars`` follows the text
-    where the table has that column. Each partition holds whole shards, in slot
-    order, so copies of one document lie far apart.
+    A text is a whole document, or a part of it that the mix drew in one piece; it
+    is always a substring of the document, white space included. Documents that the
+    mix leaves out, and those without words, have no row. ``n_chars`` follows the
+    text where the table has that column. Each partition holds whole shards, in slot
+    order, so repeats of one document lie far apart.
     """
-    mixed = sharded_copies(docs, id_col, text_col, source_col)
+    mixed = sharded_texts(docs, id_col, text_col, source_col)
     return mixed.repartition("__shard").sortWithinPartitions("__shard", "__turn").select(*docs.columns)
 
 

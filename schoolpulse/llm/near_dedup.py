@@ -26,10 +26,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import keep_listed, read_table, settled
+from .common import read_table, settled
 from .components import connected_components
 
 SHINGLE_WORDS = 5
@@ -37,8 +37,10 @@ MINIMA, MOST_ROWS = 100, 5
 PERCENT = 85  # least similarity of a link unless the caller gives another
 # Keys from here on stand for further texts under an id that has one already.
 SPARE_KEYS = 1 << 62
-# Documents of a cluster that one task compares with as many others.
+# Documents of a bucket that one task compares with as many others.
 BLOCK = 256
+# Ids that stand for several rows are sent to every task up to this number.
+SENT_IDS = 100_000
 
 _draw = np.random.default_rng(20)
 _odd = lambda n: _draw.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -242,25 +244,43 @@ def _links_between(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of every two blocks of a bucket, the documents that may have a link into another component."""
+    for batch in batches:
+        found = []
+        for number, members in zip(batch.column("pair").to_pylist(), batch.column("members")):
+            columns = members.values.flatten()
+            ids, parts, sides = (columns[k].to_numpy(zero_copy_only=False) for k in range(3))
+            marks = columns[3].flatten().to_numpy().reshape(len(ids), MINIMA)
+            agree = np.zeros((len(ids), len(ids)), np.uint8)
+            for minimum in marks.T:
+                agree += minimum[:, None] == minimum[None]
+            agree = (agree * (100 / MINIMA) >= least_agreement(percent)) & (parts[:, None] != parts[None])
+            agree &= (sides[:, None] != sides[None]) | (sides[:, None] == 2)
+            found += [(number, ids[k], parts[k], sides[k]) for k in np.flatnonzero(agree.any(axis=1))]
+        columns = zip(*found) if found else [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32()))],
+                                         names=["pair", "id", "component", "side"])
+
+
 def _across(open_: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """All links between the components that still share a bucket.
 
-    Documents that buckets connect form a cluster. It is dealt to blocks of about
-    ``BLOCK`` documents and every two blocks are compared in one task, so no task
-    holds a whole cluster and no pair becomes a row unless it is a link.
+    A bucket is dealt to blocks of about ``BLOCK`` documents and every two blocks
+    are compared in one place, so no task holds a whole bucket and no pair becomes a
+    row unless it is a link. Signatures go first; texts follow only for documents
+    that may have a link. Buckets with the same members count once.
     """
-    low = open_.groupBy("bucket").agg(F.min("id").alias("a"))
-    clusters = connected_components(open_.join(low, "bucket").select("a", F.col("id").alias("b")))
-    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = (clusters.withColumnRenamed("component", "cluster").join(sizes, "cluster")
-               .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-               .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-               .select(F.col("node").alias("id"), "cluster", F.least("own", "other").alias("first"),
-                       F.greatest("own", "other").alias("second"),
-                       F.when(F.col("own") == F.col("other"), 2)
-                       .otherwise((F.col("own") > F.col("other")).cast("int")).alias("side")))
-    placed = open_.select("id", "component").distinct().join(classes.select("id", "marks"), "id").join(texts, "id")
-    return (members.join(placed, "id").groupBy("cluster", "first", "second")
+    sizes = open_.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = (open_.select("bucket", "id", "component").join(sizes, "bucket").join(classes.select("id", "marks"), "id")
+             .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))))
+    side = F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
+    pairs = (dealt.groupBy("bucket", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+             .agg(F.array_sort(F.collect_list(F.struct("id", "component", side.alias("side"), "marks"))).alias("members"))
+             .withColumn("pair", F.xxhash64("members.id", "members.side")).select("pair", "members").dropDuplicates(["pair"]))
+    wanted = settled(pairs.mapInArrow(lambda batches: _possible(batches, percent), "pair long, id long, component long, side int"))
+    return (wanted.join(classes.select("id", "marks"), "id").join(texts, "id").groupBy("pair")
             .applyInArrow(lambda group: _links_between(group, percent), "a long, b long"))
 
 
@@ -273,14 +293,22 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     known = docs.where(F.col(id_col).isNotNull()).withColumn("__digest", F.xxhash64(text_col))
     shared = settled(known.groupBy(F.col(id_col).alias("__id"))
-                     .agg(F.min("__digest").alias("__first"), F.max("__digest").alias("__last"))
-                     .where("__first < __last").select("__id", "__first"))
-    spare = F.lit(SPARE_KEYS) + F.shiftrightunsigned(F.xxhash64(id_col, "__digest"), 2)
-    keyed = (known.join(shared, F.col(id_col) == F.col("__id"), "left")
-             .withColumn("__key", F.when(F.col("__digest") != F.col("__first"), spare).otherwise(F.col(id_col).cast("long"))))
+                     .agg(F.min("__digest").alias("__first"), F.max("__digest").alias("__last"), F.count(F.lit(1)).alias("__rows"))
+                     .where("__rows > 1").select("__id", "__first", "__last"))
+    key = F.col(id_col).cast("long")
+    repeated = shared.count()
+    if repeated:
+        listed = F.broadcast(shared) if repeated <= SENT_IDS else shared
+        spare = F.lit(SPARE_KEYS) + F.shiftrightunsigned(F.xxhash64(id_col, "__digest"), 2)
+        known = known.join(listed, F.col(id_col) == F.col("__id"), "left")
+        key = F.when((F.col("__first") < F.col("__last")) & (F.col("__digest") != F.col("__first")), spare).otherwise(key)
+    keyed = known.withColumn("__key", key)
     kept = near_duplicates(keyed, "__key", text_col, percent).where("kept").select("__key").distinct()
-    return (keep_listed(keyed, kept, ["__key"]).select(*docs.columns)
-            .union(docs.where(F.col(id_col).isNull())))
+    found = keyed.join(kept, "__key", "left_semi")
+    if repeated:
+        one = Window.partitionBy("__key").orderBy("__key")
+        found = found.withColumn("__copy", F.row_number().over(one)).where("__copy = 1")
+    return found.select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

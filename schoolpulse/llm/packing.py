@@ -33,6 +33,7 @@ OPEN = 8
 END_ID = 0
 MERGED = 16
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL = "<|endoftext|>"  # its id follows those of the vocabulary
 # How byte-level BPE cuts a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WIDE_GAP = re.compile(r" \s|\s ")
@@ -47,12 +48,14 @@ class WordEncoder(dict):
 
     LIMIT, LONGEST = 400_000, 48
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, specials: bool = False):
         import tiktoken
 
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks,
+                                          special_tokens={SPECIAL: len(ranks)} if specials else {})
+        self._specials = specials
 
     def __missing__(self, word: str) -> bytes:
         ids = self.whole(" " + word)
@@ -61,6 +64,8 @@ class WordEncoder(dict):
         return ids
 
     def whole(self, text: str) -> bytes:
+        if self._specials and SPECIAL in text:
+            return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -140,12 +145,15 @@ def _first_id(level: int, part: int) -> int:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-                   size: int = SEQUENCE, most_open: int = OPEN, keep_ids: bool = False) -> DataFrame:
+                   size: int = SEQUENCE, most_open: int = OPEN, keep_ids: bool = False,
+                   specials: bool = False) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
     ``vocabulary`` is the path of the rank file on every machine. A document is
     its token ids and a closing ``END_ID``; a null or empty text is that id
     alone. ``ids`` (little-endian unsigned 32-bit) comes along if ``keep_ids``.
+    With ``specials`` the name of the special token in a text stands for that token;
+    without, it is text like any other, so that documents can't end a sequence.
     Repeated rows and null ids are packed like any other document. ``size``
     must be a power of two, so that full sequences need no padding.
     """
@@ -153,7 +161,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
         raise ValueError("size must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(vocabulary), TaskContext.get().partitionId()
+        encoder, part = WordEncoder(vocabulary, specials), TaskContext.get().partitionId()
         packer, end = Packer(size, most_open, _first_id(0, part)), array("I", [END_ID]).tobytes()
         for batch in batches:
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("id", "text"))):
@@ -194,4 +202,4 @@ def default_vocabulary() -> str:
 
 
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    return pack_documents(read_table(spark, root, "documents"), default_vocabulary())
+    return pack_documents(read_table(spark, root, "documents"), default_vocabulary(), specials=True)

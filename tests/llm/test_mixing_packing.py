@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
@@ -52,13 +53,23 @@ def test_mixed_documents_hold_the_reported_words(spark):
     assert dict(words) == {k: n for k, n in report.items() if n}
 
 
+def test_mixed_texts_are_cut_from_their_documents_as_they_stand(spark):
+    spaced = [prose(k, 400).replace(" ", "\n\n", 40).replace(" ", "  ", 30) for k in range(80)]
+    docs = documents(spark, [*ODD, *spaced], sources=["a"] * 30 + ["b"] * (len(ODD) + 50))
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    mixed = mixing.mix_documents(docs).collect()
+    assert all(r.text in texts[r.doc_id] and r.text.strip(" \n") for r in mixed)
+    whole = sum(r.text == texts[r.doc_id] for r in mixed)
+    assert 0 < whole < len(mixed)
+
+
 def test_shards_have_their_drawn_counts(spark, monkeypatch):
     monkeypatch.setattr(mixing, "SHARD_SLOTS", 100)
     sources = ["a"] * 40 + ["b"] * 300 + ["c"] * 100
     docs = documents(spark, [prose(k, mixing.BLOCK_WORDS) for k in range(440)], sources=sources)  # a block each
     sizes = docs.select("source", F.lit(mixing.BLOCK_WORDS).cast("long").alias("size"))
     drawn = mixing.draw_slots(mixing.source_targets(sizes)).groupBy("shard", "source_no").count().collect()
-    found = mixing.sharded_copies(docs).groupBy("__shard", "source").count().collect()
+    found = mixing.sharded_texts(docs).groupBy("__shard", "source").count().collect()
     assert {(r[0], "abc"[r[1] - 1]): r[2] for r in drawn} == {(r[0], r[1]): r[2] for r in found}
     assert len({r[0] for r in found}) > 3
 
@@ -69,12 +80,13 @@ def test_copies_of_a_document_lie_apart(spark):
     assert len(order) > len(set(order)) and all(a != b for a, b in zip(order, order[1:]))
 
 
-def test_packing_round_trip(spark):
-    texts = [*ODD, "two  spaces ", "<|endoftext|>", *(prose(k, 5 * k) for k in range(150))]
+@pytest.mark.parametrize("specials", [False, True])
+def test_packing_round_trip(spark, specials):
+    texts = [*ODD, "two  spaces ", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>c  <|endoftext|>\n", *(prose(k, 5 * k) for k in range(150))]
     docs = documents(spark, texts).repartition(5)
-    pieces = packing.pack_documents(docs, packing.default_vocabulary(), keep_ids=True).collect()
+    pieces = packing.pack_documents(docs, packing.default_vocabulary(), keep_ids=True, specials=specials).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not specials
     of_doc, of_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         of_doc[p.doc_id].append(p)
