@@ -56,8 +56,9 @@ def test_history_grows_by_snapshots_without_second_copies(spark, tiny_dir):
     history = spark.table(where["table"])
     assert history.count() == history.select("ds", "user_id").distinct().count() < early + later
     assert {r.ds.month for r in history.select("ds").distinct().collect()} == {4, 5, 6, 7}
+    total = history.count()
     spark.sql(f"DROP TABLE {where['table']}")  # the files stay, as for a new session
-    assert run(7, 7).count() < spark.table(where["table"]).count() == history.count()
+    assert run(7, 7).count() < spark.table(where["table"]).count() == total
 
 
 def test_return_scores_rank_users_and_ignore_what_comes_later(spark, small_dir):
