@@ -204,7 +204,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             new = _confirmed(pairs.distinct(), classes, texts, percent)
         else:
             new = _across(open_, classes, texts, percent)
-        links = settled(links.union(new))
+        known = found.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        links = settled(known.union(new))  # the components so far, and what joins them
 
     found = connected_components(links.union(members))
     component = F.coalesce("component", "id")
