@@ -123,7 +123,8 @@ def activity_history(raw: RawTables, first: dt.date, last: dt.date) -> DataFrame
     """
     ends = lambda day: F.last_day(F.greatest(F.to_date(day), F.lit(first)))
     until = F.last_day(F.lit(last))
-    log = activity_log(raw.unique("point_history"), raw.vote_records, raw.unique("promotion_receipts"), raw.unique("payments"))
+    log = activity_log(raw.unique("point_history"), raw.vote_records, raw.unique("promotion_receipts"), raw.unique("payments"),
+                       "created_at")
     monthly = log.groupBy("user_id", ends("created_at").alias("ds")).agg(*count_kinds())
     accounts = (raw.app_users.where("is_superuser = 0 AND is_staff = 0").withColumn("start", ends("created_at"))
                 .where(F.col("start") <= until)
@@ -179,7 +180,8 @@ HELD_OUT_PARTS = 5  # one in so many users never teaches
 def return_features(raw: RawTables, cutoff: dt.datetime) -> DataFrame:
     """What was known of every account at ``cutoff``, as (``user_id``, numeric features)."""
     end = _moment(cutoff)
-    log = activity_log(raw.unique("point_history"), raw.vote_records, raw.unique("promotion_receipts"), raw.unique("payments"))
+    log = activity_log(raw.unique("point_history"), raw.vote_records, raw.unique("promotion_receipts"), raw.unique("payments"),
+                       "created_at")
     days_ago = elapsed_seconds(F.col("created_at"), end) / 86400
     voted = F.col("kind") == COUNT_COLUMNS.index("vote_cnt")
     known = log.where(F.col("created_at") < end).groupBy("user_id").agg(

@@ -169,12 +169,12 @@ def event_info(receipts: DataFrame, promotions: DataFrame) -> DataFrame:
 
 
 def activity_log(ledger: DataFrame, votes: DataFrame, receipts: DataFrame,
-                 payments: DataFrame) -> DataFrame:
-    """All counted activity as (``user_id``, ``kind``, ``created_at``); kinds are places in COUNT_COLUMNS.
+                 payments: DataFrame, *columns: str) -> DataFrame:
+    """All counted activity as (``user_id``, ``kind``); kinds are places in COUNT_COLUMNS.
 
-    Inputs must hold each distinct row once.
+    ``columns`` that all logs have come along. Inputs must hold each distinct row once.
     """
-    row = lambda user, kind: (F.col(user).alias("user_id"), kind.alias("kind"), "created_at")
+    row = lambda user, kind: (F.col(user).alias("user_id"), kind.alias("kind"), *columns)
     return (
         ledger.where(F.col("delta_point") != 0).select(
             *row("user_id", F.when(F.col("delta_point") < 0, F.lit(0)).otherwise(F.lit(1))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from schoolpulse.plans import metrics, tables, text
@@ -52,7 +53,7 @@ def test_worked_example(spark):
     got = sorted((r.id, r.point_owner, list(r.delta_points), r.join_case) for r in vp.collect())
     assert got == [(500, 1, [10], "user_id"), (500, 2, [-200, -500], "chosen_user_id"),
                    (501, 1, [5], "user_id")]
-    cats = text.question_categories(questions)
+    cats = text.question_categories(questions, text.WordPieceEncoder({"kind": np.ones(2), "student": np.ones(2)}))
     row = metrics.question_metrics_alltime(exposure, vp, cats).first()
     assert (row.exposed_impressions, row.voted_users, row.skipped_users) == (3, 2, 1)
     assert row.vote_count == 3
