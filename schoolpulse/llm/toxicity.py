@@ -1,22 +1,23 @@
-"""Toxicity by a string-kernel support vector machine.
+"""Toxicity by a string-kernel support vector machine, trained on labelled texts.
 
 Two words are alike if they share subsequences of three letters, where every
-letter that a subsequence skips lowers its weight. So an insult is found with
-characters put into it, with other endings, and inside longer words.
-
-Labels belong to texts, so training looks for the words that mark toxic texts:
-those that many toxic texts and hardly any clean ones contain. They and words
-of clean texts train the machine on their kernel values with a set of landmark
-words (Nyström features); a second round adds the clean words that the first
-one got wrong. As the kernel is a scalar product of subsequence weights, the
-trained machine folds into one weight per subsequence, and a text of any
-length costs one pass. A text is as toxic as its worst word.
+letter that a subsequence skips lowers its weight, and the start of a word
+counts as a letter. So an insult is found with characters put between its
+letters, with other endings, and inside longer words.
+
+A text is compared with landmark words (Nyström features): those that tell
+toxic from clean training texts best, no two of them much alike. Its feature
+for a landmark adds up how far each of its words is alike beyond
+``LIKE``, so thousands of harmless words add nothing, and many mild insults
+count as much as a few plain ones. The machine learns from these features of
+whole labelled texts.
 """
 
 from __future__ import annotations
 
+import re
+import string
 import unicodedata
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,17 +31,31 @@ from .near_dedup import shingle_set
 SAMPLE_ROWS = 12_000
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
-LANDMARKS = 160
-MARKED_WORDS, CLEAN_WORDS = 400, 3000
-MARKED_SHARE = 0.008  # of toxic texts that a marking word must be in
-DECAY, SPAN, WIDTH = 0.6, 6, 24
+LANDMARKS, CANDIDATES = 64, 1000
+APART = 0.7  # landmarks are less alike than this
+LIKE = 0.6
+MOST = 6.0  # a landmark's feature stops growing here
+DECAY, SPAN, WIDTH = 0.6, 5, 24
 CACHE = 400_000
 
-# Letters of the Latin script without their accents as 1 to 26; all else is a gap.
+# Letters of the Latin script without their accents as 1 to 26, the start of a word as 27; all else is a gap.
+START = "\0"
 _CODES = {c: ord(base) - 96 for c in range(0x250)
-          if "a" <= (base := unicodedata.normalize("NFD", chr(c).lower())[0]) <= "z"}
+          if "a" <= (base := unicodedata.normalize("NFD", chr(c).lower())[0]) <= "z"} | {ord(START): 27}
+LETTERS = 28
 _STEPS = [(i, i + j) for i in range(1, SPAN) for j in range(1, SPAN - i)]
 
+_AROUND = string.punctuation + string.digits + "«»„“”‘’…–—¡¿"
+_SPACED = re.compile(r"(?<!\S)(?:[^\W\d_] ){2,}[^\W\d_](?!\S)")
+
+
+def text_words(text: str) -> set[str]:
+    """Distinct lower-case words without signs around them; letters spaced apart also count as a word."""
+    text = text.lower()
+    words = {w.strip(_AROUND) for w in set(text.split())}
+    words.update(run.replace(" ", "") for run in _SPACED.findall(text))
+    return words - {""}
+
 
 def subsequences(words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
     """Per gap pattern: its span, and for all words and places the number of the subsequence (0: none).
@@ -53,50 +68,72 @@ def subsequences(words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
         codes[k, :len(row)] = row
     for second, third in _STEPS:
         a, b, c = codes[:, :WIDTH], codes[:, second:second + WIDTH], codes[:, third:third + WIDTH]
-        yield third + 1, np.where((a > 0) & (b > 0) & (c > 0), (a * 27 + b) * 27 + c, 0)
+        yield third + 1, np.where((a > 0) & (b > 0) & (c > 0), (a * LETTERS + b) * LETTERS + c, 0)
 
 
 def pieces(word: str) -> list[str]:
-    """A long word as overlapping pieces, so that every insult is whole in one of them."""
+    """A word with its start marked; a long one as overlapping pieces, so that every insult is whole in one of them."""
+    word = START + word
     return [word[i:i + WIDTH] for i in range(0, max(1, len(word) - WIDTH // 2), WIDTH // 2)]
 
 
 def embed(words: list[str]) -> np.ndarray:
-    """Subsequence weights of words, scaled to length 1."""
-    out = np.zeros((len(words), 27 ** 3), np.float32)
+    """Subsequence weights of the words' first pieces, scaled to length 1."""
+    out = np.zeros((len(words), LETTERS ** 3), np.float32)
     rows = np.arange(len(words))[:, None]
-    for span, numbers in subsequences(words):
+    for span, numbers in subsequences([pieces(w)[0] for w in words]):
         np.add.at(out, (np.broadcast_to(rows, numbers.shape), numbers), DECAY ** span)
     out[:, 0] = 0
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-class WordScores(dict):
-    """Scores of words under folded weights; keeps those it has seen."""
+def likeness(parts: list[str], columns: np.ndarray) -> np.ndarray:
+    """Kernel values of word pieces with landmarks, given as one column of subsequence weights each."""
+    total, size = np.zeros((len(parts), columns.shape[1]), np.float32), np.full(len(parts), 1e-9, np.float32)
+    for span, numbers in subsequences(parts):
+        rows, places = np.nonzero(numbers)
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        if len(first):
+            total[rows[first]] += np.add.reduceat(columns[numbers[rows, places]], first, axis=0) * DECAY ** span
+        size += (numbers > 0).sum(axis=1) * DECAY ** (2 * span)
+    return total / np.sqrt(size)[:, None]
+
 
-    def __init__(self, weights: np.ndarray):
-        self.weights = weights
+class Landmarks(dict):
+    """What words add to the features of a text (None: nothing); keeps the words it has seen."""
+
+    def __init__(self, words: list[str]):
+        self.columns = np.ascontiguousarray(embed(words).T)
+        self.highest = self.columns.max(axis=1, keepdims=True, initial=0)
 
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self]
-        for i in range(0, len(new), 4096):
-            block = new[i:i + 4096]
-            parts = [(k, p) for k, word in enumerate(block) for p in pieces(word)]
-            total, size = np.zeros(len(parts), np.float32), np.full(len(parts), 1e-9, np.float32)
-            for span, numbers in subsequences([p for _, p in parts]):
-                total += self.weights[numbers].sum(axis=1) * DECAY ** span
-                size += (numbers > 0).sum(axis=1) * DECAY ** (2 * span)
-            best = np.full(len(block), -np.inf, np.float32)
-            np.maximum.at(best, [k for k, _ in parts], total / np.sqrt(size))
-            self.update(zip(block, best.tolist()))
-
-    def worst(self, text: str) -> float:
-        """The highest score of a text's words; -1 without words."""
-        words = set(text.lower().split())
-        if len(self) > CACHE:
-            self.clear()
-        self.learn(words)
-        return max(map(self.__getitem__, words), default=-1.0)
+        for i in range(0, len(new), 2048):
+            block = new[i:i + 2048]
+            self.update(dict.fromkeys(block))
+            parts = [(word, p) for word in block for p in pieces(word)]
+            # No landmark is more alike than the highest weights of all landmarks together.
+            near = np.flatnonzero(likeness([p for _, p in parts], self.highest)[:, 0] > LIKE)
+            parts = [parts[k] for k in near]
+            values = (likeness([p for _, p in parts], self.columns) - LIKE).clip(0) / (1 - LIKE)
+            for k in np.flatnonzero(values.any(axis=1)):
+                word = parts[k][0]
+                self[word] = values[k] if self[word] is None else np.maximum(self[word], values[k])
+
+    def features(self, texts: list[str]) -> np.ndarray:
+        """One row per text: a value per landmark, and the number of distinct words on a log scale."""
+        out = np.zeros((len(texts), self.columns.shape[1] + 1))
+        for start in range(0, len(texts), 256):
+            words = [text_words(t) for t in texts[start:start + 256]]
+            if len(self) > CACHE:
+                self.clear()
+            self.learn(set().union(*words))
+            for k, found in enumerate(words, start):
+                hits = [v for w in found if (v := self[w]) is not None]
+                if hits:
+                    out[k, :-1] = np.minimum(np.sum(hits, axis=0), MOST) / MOST
+                out[k, -1] = np.log1p(len(found)) / 8
+        return out
 
 
 def _texts_to_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,12 +141,12 @@ def _texts_to_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         texts = batch.column("text").to_pylist()
         marks = [int(s[0] >> np.uint64(1)) if len(s := shingle_set(t)) else 0 for t in texts]
-        words = [sorted({"".join(c for c in w if c.isalpha()) for w in t.lower().split()} - {""}) for t in texts]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(marks, pa.int64()),
-                                          pa.array(words, pa.list_(pa.string()))], names=["label", "mark", "words"])
+                                          pa.array([sorted(text_words(t)) for t in texts], pa.list_(pa.string()))],
+                                         names=["label", "mark", "words"])
 
 
-def fit_machine(x: np.ndarray, y: np.ndarray, rounds: int = 60, cost: float = 20.0) -> np.ndarray:
+def fit_machine(x: np.ndarray, y: np.ndarray, rounds: int = 40, cost: float = 30.0) -> np.ndarray:
     """Weights and bias of a linear support vector machine, by dual coordinate ascent.
 
     ``y`` is 1 or -1; both classes weigh the same in total.
@@ -126,57 +163,68 @@ def fit_machine(x: np.ndarray, y: np.ndarray, rounds: int = 60, cost: float = 20
     return w
 
 
-def fit_weights(marked: list[str], clean: list[str]) -> np.ndarray:
-    """Subsequence weights of the machine that tells marked from clean words."""
-    landmarks = embed((marked[:LANDMARKS // 2] + clean)[:LANDMARKS])
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T + 1e-4 * np.eye(len(landmarks)))
-    project = landmarks.T @ (vectors / np.sqrt(values)).astype(np.float32)
-    words = marked + clean
-    x = np.vstack([embed(words[i:i + 512]) @ project for i in range(0, len(words), 512)])
-    w = fit_machine(x.astype(np.float64), np.repeat([1.0, -1.0], [len(marked), len(clean)]))
-    return (project @ w[:-1]).astype(np.float32)
+def choose_landmarks(labelled: DataFrame, toxic: int, clean: int) -> list[str]:
+    """The words that tell toxic texts best, by how many they are in and how rare they are in clean ones.
+
+    ``toxic`` and ``clean`` are the numbers of texts of each class.
+    """
+    words = (labelled.select("label", F.explode("words").alias("word")).groupBy("word")
+             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
+    odds = F.log(((F.col("toxic") + 0.1) / toxic) / ((F.col("clean") + 1) / clean))
+    best = [r["word"] for r in words.where((F.col("toxic") > 0) & (odds > 0))
+            .orderBy(F.desc(F.col("toxic") * odds), "word").limit(CANDIDATES).collect()]
+    vectors, chosen = embed(best), []
+    nearest = np.where(vectors.any(axis=1), 0.0, 1.0)
+    while len(chosen) < LANDMARKS and (nearest < APART).any():
+        k = int(np.argmax(nearest < APART))
+        chosen.append(best[k])
+        nearest = np.maximum(nearest, vectors @ vectors[k])
+        nearest[k] = 1.0
+    return chosen
+
+
+def _features(landmarks: list[str]):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Landmarks(landmarks)
+        for batch in batches:
+            rows = known.features(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(list(rows), pa.list_(pa.float64()))],
+                                             names=["label", "features"])
+    return compare
 
 
-def _score_texts(weights: np.ndarray, column: str, rest: list[str]):
+def _score_texts(landmarks: list[str], weights: np.ndarray, offset: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordScores(weights)
+        known = Landmarks(landmarks)
         for batch in batches:
-            worst = [known.worst(t or "") for t in batch.column(column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(worst, pa.float64())],
-                                             names=[*rest, "worst"])
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            margin = (known.features(texts) @ weights if landmarks else np.zeros(len(texts))) + offset
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-margin.clip(-30, 30))))],
+                                             names=["doc_id", "score"])
     return score
 
 
-def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, float, float]:
-    """Subsequence weights, and the slope and offset that turn scores into probabilities.
+def fit_toxicity(labelled: DataFrame) -> tuple[list[str], np.ndarray, float]:
+    """Landmark words, and the weights and offset that turn features into log odds.
 
     ``labelled`` has ``text`` and ``label``. If a class is missing, every
-    text gets the other one.
+    text gets the other one; without labels every text is clean.
     """
     labelled = settled(labelled.select("label", "text"))
     sizes = dict(labelled.groupBy("label").count().collect())
     if not sizes.get(1) or not sizes.get(0):
-        return np.zeros(27 ** 3, np.float32), 0.0, 6.0 if sizes.get(1) else -6.0
-    texts = settled(labelled.mapInArrow(_texts_to_words, "label int, mark long, words array<string>")
-                    .dropDuplicates(["label", "mark"]))
-    totals = dict(texts.groupBy("label").count().collect())
-    words = settled(texts.select("label", F.explode("words").alias("word")).groupBy("word").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
-    share_toxic, share_clean = F.col("toxic") / totals[1], (F.col("clean") + 0.2) / totals[0]
-    marked = [r["word"] for r in words.where((F.col("toxic") >= max(3, MARKED_SHARE * totals[1])) & (share_toxic > 12 * share_clean))
-              .orderBy(F.desc("toxic"), "word").limit(MARKED_WORDS).collect()]
-    harmless = words.where((F.col("clean") > 0) & (share_toxic < 3 * share_clean))
-    clean = [r["word"] for r in harmless.orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS // 2).collect()]
-    if not marked or not clean:
-        return np.zeros(27 ** 3, np.float32), 0.0, float(np.log(totals[1] / totals[0]))
-    weights = fit_weights(marked, clean)
-    mistaken = (harmless.select("word").mapInArrow(_score_texts(weights, "word", ["word"]), "word string, worst double")
-                .orderBy(F.desc("worst"), "word").limit(CLEAN_WORDS // 2).collect())
-    weights = fit_weights(marked, sorted({*clean, *(r["word"] for r in mistaken)}, key=lambda w: zlib.crc32(w.encode())))
-
-    seen = labelled.mapInArrow(_score_texts(weights, "text", ["label"]), "label int, worst double").collect()
-    worst, label = np.array([r["worst"] for r in seen]), np.array([r["label"] for r in seen])
-    return weights, *calibrate(worst, label)
+        return [], np.zeros(0), 6.0 if sizes.get(1) else -6.0
+    distinct = settled(labelled.mapInArrow(_texts_to_words, "label int, mark long, words array<string>")
+                       .dropDuplicates(["label", "mark"]))
+    counts = dict(distinct.groupBy("label").count().collect())
+    landmarks = choose_landmarks(distinct, counts[1], counts[0])
+    if not landmarks:
+        return [], np.zeros(0), float(np.log(sizes[1] / sizes[0]))
+    seen = labelled.mapInArrow(_features(landmarks), "label int, features array<double>").collect()
+    x, label = np.array([r["features"] for r in seen]), np.array([r["label"] for r in seen])
+    w = fit_machine(x, 2.0 * label - 1)
+    slope, offset = calibrate(x @ w[:-1] + w[-1], label)
+    return landmarks, w[:-1] * slope, float(w[-1] * slope + offset)
 
 
 def calibrate(score: np.ndarray, label: np.ndarray, rounds: int = 100) -> tuple[float, float]:
@@ -198,16 +246,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -
 
     At most about ``SAMPLE_ROWS`` labelled texts train the model; every whole text
     is scored. Null and empty texts get the score of a text without words.
+    Repeated rows are scored each, rows with a null id too (never held out),
+    and an empty table gives an empty result.
     """
     learn = labels.where(fold("doc_id", FOLDS) != HELD_OUT)
-    weights, slope, offset = fit_toxicity(labelled_texts(docs, learn, "toxic", SAMPLE_ROWS))
+    landmarks, weights, offset = fit_toxicity(labelled_texts(docs, learn, "toxic", SAMPLE_ROWS))
     rows = docs.select(F.col(id_col).alias("doc_id"), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    scored = rows.mapInArrow(_score_texts(weights, "text", ["doc_id"]), f"doc_id {kind}, worst double")
-    score = 1 / (1 + F.exp(-(F.col("worst") * slope + offset)))
-    return (scored.withColumn("score", score)
-            .select(F.col("doc_id").alias(id_col), F.coalesce(fold("doc_id", FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"),
-                    "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
+    scored = rows.mapInArrow(_score_texts(landmarks, weights, offset), f"doc_id {kind}, score double")
+    return scored.select(F.col("doc_id").alias(id_col),
+                         F.coalesce(fold("doc_id", FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"),
+                         "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def score_toxicity_job(spark: SparkSession, root: str) -> DataFrame:

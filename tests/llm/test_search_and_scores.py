@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from schoolpulse.llm import code_search, language, likelihood, quality, secrets, toxicity
 
@@ -74,6 +78,43 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in held]) > 0.95
 
 
+def test_insults_in_disguise_are_like_their_landmark():
+    # Made-up words stand for insults.
+    known = toxicity.Landmarks(["grobnak", "velmitor"])
+    plain, *disguised, other, none = known.features(
+        ["so grobnak it", "so g.r*o.bnak it", "GROBNAKS!", "so g r o b n a k it", "x" * 5000 + " grobnak", "fine words", ""])
+    assert plain[0] > 0.1 and all(row[0] > 0.02 and row[1] == 0 for row in disguised)
+    assert not other[:2].any() and not none.any()
+
+
+def test_toxicity_is_ahead_of_word_lookup_and_behind_it_in_no_language(spark, tiny_dir):
+    root = os.path.join(os.path.dirname(tiny_dir), "sf0.1")
+    docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
+    truth = {r.doc_id: (r.lang, r.toxic, set(re.findall(r"\w+", r.text.lower())))
+             for r in docs.join(labels, "doc_id").where("text is not null and toxic is not null").collect()}
+    rows = toxicity.score_toxicity(docs, labels).where("held_out").collect()
+    held = {r.doc_id: r.predicted for r in rows if r.doc_id in truth}
+    learned = [row for i, row in truth.items() if zlib.crc32(str(i).encode()) % 4 != 2]
+    seen = {toxic: Counter(w for _, t, words in learned if t == toxic for w in words) for toxic in (0, 1)}
+    listed = {w for w, _ in Counter({w: n for w, n in seen[1].items() if not seen[0][w]}).most_common(10)}
+    scored, looked_up = Counter(), Counter()
+    for i, predicted in held.items():
+        lang, toxic, words = truth[i]
+        scored[lang] += predicted == toxic
+        looked_up[lang] += bool(words & listed) == toxic
+    assert all(scored[lang] >= looked_up[lang] for lang in scored)
+    assert scored.total() > looked_up.total() + 0.02 * len(held)
+
+
+def test_toxicity_of_empty_tables_repeated_rows_and_null_ids(spark):
+    labels = spark.createDataFrame([(k, 1, k % 2) for k in range(6)], LABELS)
+    assert toxicity.score_toxicity(documents(spark, []), labels).count() == 0
+    docs = documents(spark, ["calm words", "you grobnak"] * 3)
+    odd = docs.union(docs).union(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")).select(docs.columns))
+    rows = toxicity.score_toxicity(odd, labels).collect()
+    assert len(rows) == 13 and [r.held_out for r in rows if r.doc_id is None] == [False]
+
+
 def test_toxicity_with_one_class_or_no_labels(spark):
     docs = documents(spark, ODD)
     for labels in ([], [(k, 1, 0) for k in range(8)]):
