@@ -199,10 +199,14 @@ def question_reach(vote_points: DataFrame, questions: DataFrame) -> DataFrame:
             .select("question_id", "question_text", "voter_count", "reach_rank"))
 
 
+def _chosen_counts(vote_points: DataFrame) -> DataFrame:
+    """How often each user was chosen, per owner of the points."""
+    return (vote_points.where(F.col("chosen_user_id").isNotNull() & F.col("point_owner").isNotNull())
+            .groupBy("chosen_user_id", "point_owner").agg(F.count(F.lit(1)).alias("chosen_count")))
+
+
 def most_chosen_users(vote_points: DataFrame) -> DataFrame:
-    counted = (vote_points.where(F.col("chosen_user_id").isNotNull() & F.col("point_owner").isNotNull())
-               .groupBy("chosen_user_id", "point_owner").agg(F.count(F.lit(1)).alias("chosen_count")))
-    return global_rank(counted, [F.desc("chosen_count"), F.asc("chosen_user_id"),
+    return global_rank(_chosen_counts(vote_points), [F.desc("chosen_count"), F.asc("chosen_user_id"),
                                  F.asc("point_owner")], "chosen_rank")
 
 
@@ -210,7 +214,7 @@ def chosen_vs_voting(vote_points: DataFrame) -> DataFrame:
     """Correlation of times chosen with the chosen user's own vote rows."""
     own = (vote_points.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("chosen_user_id"))
            .agg(F.count(F.lit(1)).alias("own_vote_rows")))
-    pairs = most_chosen_users(vote_points).join(own, "chosen_user_id", "inner")
+    pairs = _chosen_counts(vote_points).join(own, "chosen_user_id", "inner")
     fit = linear_fit_aggs(F.col("chosen_count"), F.col("own_vote_rows"))
     return pairs.agg(fit[0].alias("pairs"), fit[1]).select(
         "pairs", F.when(F.col("pairs") >= 2, F.col("pearson_r")).alias("pearson_r"))
@@ -401,11 +405,17 @@ def user_demographics(users: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def votes_of_local_day(votes: DataFrame, day=None) -> DataFrame:
-    """Votes cast on one local calendar day (the latest day with votes if None)."""
-    if day is not None:
-        return votes.where(within_day(F.col("created_at"), day))
-    last = votes.agg(F.max(F.to_date("created_at"))).scalar()
-    return votes.where(F.to_date("created_at") == last)
+    """Votes cast on one local calendar day (the latest day with votes if None).
+
+    The latest day is looked up first, from the timestamps alone, so that the
+    scan of whole rows filters on a range of timestamps.
+    """
+    if day is None:
+        last = votes.agg(F.max("created_at")).first()[0]
+        if last is None:
+            return votes.limit(0)
+        day = last.date()
+    return votes.where(within_day(F.col("created_at"), day))
 
 
 def question_text_search(questions: DataFrame, pattern: str) -> DataFrame:

@@ -65,3 +65,10 @@ def test_day_cutoff_is_pushed_to_the_scan(spark, odd_dir):
     df = R.votes_of_local_day_job(spark, odd_dir, day="2023-05-01")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "created_at" in plan.split("PushedFilters")[1][:300]
+
+
+def test_latest_day_is_pushed_to_the_scan_and_no_votes_have_none(spark, odd_dir):
+    df = R.votes_of_local_day_job(spark, odd_dir)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(created_at" in plan
+    assert R.votes_of_local_day(df.limit(0)).count() == 0
