@@ -54,12 +54,13 @@ def null_profile(name: str, df: DataFrame) -> DataFrame:
 
 def duplicate_profile(name: str, df: DataFrame, key: str = "id") -> DataFrame:
     """Rows, extra exact copies of rows, and extra repeats of the key."""
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-    distinct_ids = df.select(key).distinct().agg(F.count(F.lit(1))).scalar()
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("table_name"), "rows",
-        (F.col("rows") - distinct_rows).alias("extra_row_copies"),
-        (F.col("rows") - distinct_ids).alias("extra_id_repeats"))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    ids = copies.groupBy(key).agg(F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct"))
+    rows = F.coalesce(F.sum("__rows"), F.lit(0))
+    return ids.agg(
+        rows.alias("rows"),
+        (rows - F.coalesce(F.sum("__distinct"), F.lit(0))).alias("extra_row_copies"),
+        (rows - F.count(F.lit(1))).alias("extra_id_repeats")).select(F.lit(name).alias("table_name"), "*")
 
 
 def list_text_audit(raw: RawTables) -> DataFrame:
