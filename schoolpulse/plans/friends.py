@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.lists import json_id_list
 from ..operators.joins import join_in_blocks
+from ..operators.neighbours import top_items_of_friends
 from ..operators.ranking import top_n_per_group
+from ..session import shared_dir
 from ..sources.raw import RawTables
 
 SUGGESTIONS = 10
@@ -29,18 +31,18 @@ def friend_recommendations(users: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
     """Per user the ``n`` people whom most of their friends have as a friend.
 
     People whom the user has as a friend, blocks or hides are left out. Ties go
-    to the lower id. Accounts with thousands of friends are joined in blocks.
+    to the lower id.
     """
-    friends = friendships(users)
-    theirs = friends.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("suggested_user_id"))
-    known = join_in_blocks(friends, theirs, "friend_id", "user_id", "suggested_user_id").where("user_id <> suggested_user_id")
-    common = known.groupBy("user_id", "suggested_user_id").agg(F.count(F.lit(1)).alias("common_friends"))
-    left_out = friends.withColumnRenamed("friend_id", "suggested_user_id")
+    shared_dir(users.sparkSession)  # makes sure a checkpoint folder is configured
+    friends = friendships(users).checkpoint()  # read several times, and slow to parse
+    theirs = friends.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("item"),
+                            F.expr("timestamp_ntz'1970-01-01'").alias("at"))
+    left_out = (friends.withColumnRenamed("friend_id", "item")
+                .union(users.select(F.col("id").alias("user_id"), F.col("id").alias("item"))))
     for column in ("block_user_id_list", "hide_user_id_list"):
-        left_out = left_out.union(listed_ids(users, column, "suggested_user_id"))
-    ranked = top_n_per_group(common.join(left_out, ["user_id", "suggested_user_id"], "left_anti"), ["user_id"],
-                             [F.desc("common_friends"), F.col("suggested_user_id")], n)
-    return ranked.select("user_id", "rank", "suggested_user_id", "common_friends")
+        left_out = left_out.union(listed_ids(users, column, "item"))
+    return top_items_of_friends(friends, theirs, left_out, n).select(
+        "user_id", "rank", F.col("item").alias("suggested_user_id"), F.col("friends").alias("common_friends"))
 
 
 def friend_vote_feed(users: DataFrame, votes: DataFrame, n: int = SUGGESTIONS) -> DataFrame:

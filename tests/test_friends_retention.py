@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from schoolpulse.functions.lists import json_id_list
+from schoolpulse.operators.neighbours import top_items_of_friends
 from schoolpulse.plans import friends, refresh, retention
 from schoolpulse.sources.publish import read_published
 from schoolpulse.sources.raw import RawTables
@@ -89,3 +91,28 @@ def test_metrics_of_one_day_read_one_partition(spark, odd_dir):
     table = read_published(spark, f"{out}/question_metrics_daily")
     days = [r.ds for r in table.select("ds").distinct().orderBy("ds").limit(3).collect()]
     assert sum(day(d).count() for d in days) == table.where(F.col("ds").isin(days)).count()
+
+
+def test_friends_items_are_ranked_alike_in_any_number_of_groups(spark):
+    rng = np.random.default_rng(5)  # made-up friendships and items; one user has every other as a friend
+    edges = {(0, f) for f in range(1, 60)} | {(int(a), int(b)) for a, b in rng.integers(0, 60, (400, 2)) if a != b}
+    has = {(int(f), int(i) - 40) for f, i in rng.integers(0, 90, (900, 2)) if f < 60}
+    start = dt.datetime(2023, 4, 1)
+    items = [(f, i * 10**15, start + dt.timedelta(microseconds=f * 7919 + i)) for f, i in has]
+    out = {(u, i) for u, i, _ in items if u % 3 == 0}
+    want = []
+    for user in range(60):
+        theirs = [(i, at) for f, i, at in items if (user, f) in edges and (user, i) not in out]
+        ranked = sorted((-sum(i == j for j, _ in theirs), i) for i in {i for i, _ in theirs})[:4]
+        want += [(user, k, i, -n, max(at for j, at in theirs if i == j)) for k, (n, i) in enumerate(ranked, 1)]
+    frames = (spark.createDataFrame(sorted(edges), "user_id long, friend_id long"),
+              spark.createDataFrame(items, "friend_id long, item long, at timestamp_ntz"),
+              spark.createDataFrame(sorted(out), "user_id long, item long"))
+    for size in (50, 10**6):
+        assert sorted(map(tuple, top_items_of_friends(*frames, 4, size).collect())) == want
+
+
+def test_suggestions_make_no_row_per_friend_of_a_friend(spark, tiny_dir):
+    users = RawTables(spark, tiny_dir).app_users
+    plan = friends.friend_recommendations(users)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "count(1) AS common_friends" not in plan
