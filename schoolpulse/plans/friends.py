@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lists import json_id_list
-from ..operators.joins import join_in_blocks
 from ..operators.neighbours import top_items_of_friends
-from ..operators.ranking import top_n_per_group
 from ..session import shared_dir
 from ..sources.raw import RawTables
 
@@ -51,14 +49,12 @@ def friend_vote_feed(users: DataFrame, votes: DataFrame, n: int = SUGGESTIONS) -
     ``last_vote_at`` is the latest of those friends' votes. Ties go to the lower
     question id.
     """
-    voted = votes.groupBy("user_id", "question_id").agg(F.max("created_at").alias("last_vote_at"))
-    theirs = voted.withColumnRenamed("user_id", "friend_id")
-    seen = (join_in_blocks(friendships(users), theirs, "friend_id", "user_id", "question_id")
-            .groupBy("user_id", "question_id")
-            .agg(F.count(F.lit(1)).alias("friends_voting"), F.max("last_vote_at").alias("last_vote_at")))
-    ranked = top_n_per_group(seen.join(voted.select("user_id", "question_id"), ["user_id", "question_id"], "left_anti"),
-                             ["user_id"], [F.desc("friends_voting"), F.col("question_id")], n)
-    return ranked.select("user_id", "rank", "question_id", "friends_voting", "last_vote_at")
+    shared_dir(users.sparkSession)  # makes sure a checkpoint folder is configured
+    friends = friendships(users).checkpoint()  # read several times, and slow to parse
+    voted = votes.groupBy("user_id", F.col("question_id").alias("item")).agg(F.max("created_at").alias("at"))
+    return top_items_of_friends(friends, voted.withColumnRenamed("user_id", "friend_id"), voted, n).select(
+        "user_id", "rank", F.col("item").alias("question_id"), F.col("friends").alias("friends_voting"),
+        F.col("latest").alias("last_vote_at"))
 
 
 def friend_recommendations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -116,3 +116,9 @@ def test_suggestions_make_no_row_per_friend_of_a_friend(spark, tiny_dir):
     users = RawTables(spark, tiny_dir).app_users
     plan = friends.friend_recommendations(users)._jdf.queryExecution().optimizedPlan().toString()
     assert "FlatMapCoGroupsInArrow" in plan and "count(1) AS common_friends" not in plan
+
+
+def test_feed_makes_no_row_per_friends_vote(spark, tiny_dir):
+    raw = RawTables(spark, tiny_dir)
+    plan = friends.friend_vote_feed(raw.app_users, raw.vote_records)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "count(1) AS friends_voting" not in plan
