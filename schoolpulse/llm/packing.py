@@ -32,6 +32,7 @@ SEQUENCE = 1024
 OPEN = 8
 END_ID = 0
 MERGED = 16
+ENCODED = 128  # documents whose texts and token ids a task holds at a time
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = "<|endoftext|>"  # its id follows those of the vocabulary
 # How byte-level BPE cuts a text before merging bytes.
@@ -140,6 +141,20 @@ class Packer:
         self.open = []
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, packer: Packer, part: int,
+                keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    """Pieces of the documents in ``batches``, handed on after every few documents."""
+    end = array("I", [END_ID]).tobytes()
+    for batch in batches:
+        for at in range(0, batch.num_rows, ENCODED):
+            few = batch.slice(at, ENCODED)
+            for doc_id, text in zip(*(few.column(c).to_pylist() for c in ("id", "text"))):
+                ids = (encoder.encode(text) if text else b"") + end
+                packer.add(doc_id, 0, len(ids) // 4, ids)
+            yield packer.rows(packer.take_closed(), part, False, keep_ids)
+    yield packer.rows(packer.open, part, True, keep_ids)
+
+
 def _first_id(level: int, part: int) -> int:
     return (level << 58) | (part << 32)
 
@@ -161,14 +176,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
         raise ValueError("size must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(vocabulary, specials), TaskContext.get().partitionId()
-        packer, end = Packer(size, most_open, _first_id(0, part)), array("I", [END_ID]).tobytes()
-        for batch in batches:
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("id", "text"))):
-                ids = (encoder.encode(text) if text else b"") + end
-                packer.add(doc_id, 0, len(ids) // 4, ids)
-            yield packer.rows(packer.take_closed(), part, False, keep_ids)
-        yield packer.rows(packer.open, part, True, keep_ids)
+        part = TaskContext.get().partitionId()
+        packer = Packer(size, most_open, _first_id(0, part))
+        yield from _pack_texts(batches, WordEncoder(vocabulary, specials), packer, part, keep_ids)
 
     def merging(level: int, last: bool):
         def merge(pieces: pa.Table) -> pa.Table:

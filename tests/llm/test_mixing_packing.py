@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -103,6 +104,16 @@ def test_packing_round_trip(spark, specials):
         assert size <= 1024 and size & (size - 1) == 0  # nothing to pad
 
 
+def test_packing_hands_on_pieces_after_every_few_documents():
+    texts = [prose(k, 300) for k in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1000)), "text": texts})
+    packer = packing.Packer(packing.SEQUENCE, packing.OPEN, 0)
+    out = list(packing._pack_texts(iter([batch]), packing.WordEncoder(packing.default_vocabulary()), packer, 0, True))
+    pieces = sum(b.num_rows for b in out)
+    assert pieces >= 1000 and max(b.num_rows for b in out) <= pieces / 5
+    assert {doc for b in out for doc in b.column("doc_id").to_pylist()} == set(range(1000))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert mixing.mix_report(docs).count() == 0 and mixing.mix_documents(docs).count() == 0
