@@ -8,10 +8,12 @@
 2. Documents with the same set are one class, whatever their number, and only
    the class's smallest id goes on.
 3. Classes that share a band are a bucket. Not all pairs of a bucket are
-   compared: first each class with the bucket's smallest id, then with its
-   largest one, and only classes that these links leave in different
-   components are compared with each other, block by block. Members of one
-   component need no further link, so no component is ever lost.
+   compared: first each class with the bucket's hub, the one with most company
+   in all its buckets, and only classes that these links leave in different
+   components with each other. Members of one component need no further link, so
+   no component is ever lost. Around a crowded hub, two classes can only link if
+   they share some of what sets them apart from the hub, so only those that have
+   enough rare differences in common meet.
 4. A pair goes on if its signatures agree well enough, and counts as a link if
    the whole shingle sets do.
 5. Components of the links come from alternating large-star and small-star.
@@ -179,33 +181,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("print").agg(F.min("id").alias("first"))
     ids = settled(sketches.select("id", "n_shingles", "print").join(classes, "print", "left"))
     members = ids.where("first IS NOT NULL AND id IS NOT NULL").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    heads = (sketches.join(classes, "print").where("id = first").select("id", "bands", "marks", "bits")
-             .dropDuplicates(["id"]))
+    heads = settled(sketches.join(classes, "print").where("id = first").select("id", "bands", "marks", "bits")
+                    .dropDuplicates(["id"]))
     banded = heads.select("id", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     buckets = settled(banded.join(shared, "bucket"))
-    busy = buckets.select("id").distinct()
-    classes = settled(heads.select("id", "marks", "bits").join(busy, "id"))
-    texts = settled(rows.join(busy, "id").dropDuplicates(["id"]))
-
-    links = settled(_confirmed(buckets.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b"))
-                               .distinct(), classes, texts, percent))
-    for step in ("high", "rest"):
-        found = connected_components(links)
-        placed = buckets.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        split = (placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d"))
-                 .where("c < d").select("bucket"))
-        open_ = settled(placed.join(split, "bucket"))
-        if step == "high":
-            top = open_.where("id = high").select("bucket", F.col("component").alias("top"))
-            pairs = open_.join(top, "bucket").where("component <> top").select(
-                F.col("id").alias("a"), F.col("high").alias("b"))
-            new = _confirmed(pairs.distinct(), classes, texts, percent)
-        else:
-            new = _across(open_, classes, texts, percent)
-        known = found.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-        links = settled(known.union(new))  # the components so far, and what joins them
+    company = buckets.groupBy("id").agg(F.sum("members").alias("company"))
+    classes = settled(heads.select("id", "marks", "bits").join(company, "id"))
+    texts = settled(rows.join(classes.select("id"), "id").dropDuplicates(["id"]))
+    hubs = (buckets.join(classes.select("id", "company"), "id").groupBy("bucket")
+            .agg(F.min_by("id", F.struct(-F.col("company"), "id")).alias("hub")))
+    spokes = settled(buckets.join(hubs, "bucket").where("id <> hub").select("bucket", "hub", "id"))
+    classes = classes.select("id", "marks", "bits")
+
+    links = settled(_confirmed(spokes.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(),
+                               classes, texts, percent))
+    found = connected_components(links)
+    placed = spokes.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    split = (placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d"))
+             .where("c < d").select("bucket"))
+    open_ = settled(placed.join(split, "bucket").select("hub", "id", "component").distinct())
+    known = found.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    links = known.union(_across(_meetings(open_, texts, percent), classes, texts, percent))
 
     found = connected_components(links.union(members))
     component = F.coalesce("component", "id")
@@ -214,6 +212,58 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     component.eqNullSafe(F.col("id")).alias("kept")))
 
 
+def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """How each text's shingles differ from its hub's, and how many differences it must share with another text.
+
+    With d(x) differences from the hub h, texts x and y link if they share
+    (w(x) + w(y)) / 2 differences or more, where w(x) = d(x) - |x| * (100 - percent) / (100 + percent).
+    Texts with w(x) up to -w(h) link with the hub itself, so of two texts in different
+    components one has more. ``least`` holds for texts whose partner has no smaller w,
+    ``least_far`` for any partner; it is null where w is too small for a partner with less.
+    """
+    total, rest = 100 + percent, 100 - percent
+    for batch in batches:
+        parts, least, least_far, last, hub = [], [], [], None, None
+        for key, center, text in zip(*(batch.column(c).to_pylist() for c in ("hub", "text_hub", "text"))):
+            if key != last:
+                last, hub = key, shingle_set(center)
+            own = shingle_set(text)
+            apart = np.setxor1d(own, hub, assume_unique=True)
+            w, edge = total * len(apart) - rest * len(own), rest * len(hub)
+            parts.append(apart.view(np.int64))
+            least.append(-(-w // total) if w > edge else (w + edge) // (2 * total) + 1)
+            least_far.append(-((edge - w) // (2 * total)) if w > edge else None)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("hub", "id", "component")), pa.array(least, pa.int64()),
+             pa.array(least_far, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
+            names=["hub", "id", "component", "least", "least_far", "parts"])
+
+
+def _meetings(open_: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Buckets in which all documents around a hub meet that may have a link into another component.
+
+    Up to ``BLOCK`` documents around a hub are one bucket. Of more, those meet that have one of
+    their rarest differences from the hub in common: two sets that share n elements share
+    one even without the n - 1 most frequent elements of each.
+    """
+    sized = open_.join(open_.groupBy("hub").agg(F.count(F.lit(1)).alias("members")), "hub")
+    few = sized.where(F.col("members") <= BLOCK).select(F.col("hub").alias("bucket"), "id", "component")
+    many = (sized.where(F.col("members") > BLOCK).select("hub", "id", "component").join(texts, "id")
+            .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("text_hub")), "hub"))
+    parts = many.mapInArrow(lambda batches: _differences(batches, percent), "hub long, id long, component long, "
+                            "least long, least_far long, parts array<long>").withColumn("part", F.explode("parts")).drop("parts")
+    holders = Window.partitionBy("hub", "part")
+    frequent = Window.partitionBy("hub", "id").orderBy(F.desc("holders"), "part")
+    rare = (parts.withColumn("holders", F.count(F.lit(1)).over(holders)).where("holders > 1")
+            .withColumn("place", F.row_number().over(frequent))
+            .select("hub", "part", "id", "component", (F.col("place") >= F.col("least")).alias("near"),
+                    F.coalesce(F.col("place") >= F.col("least_far"), F.lit(False)).alias("far")).where("near OR far"))
+    met = (rare.withColumn("open", F.max("near").over(holders) & F.max("far").over(holders)
+                           & (F.min("component").over(holders) < F.max("component").over(holders)))
+           .where("open").select(F.xxhash64("hub", "part").alias("bucket"), "id", "component"))
+    return settled(few.union(met))
+
+
 def _links_between(group: pa.Table, percent: int) -> pa.Table:
     """Links of two blocks of documents; none inside a component, and one at most between two.
 

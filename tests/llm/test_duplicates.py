@@ -109,6 +109,18 @@ def test_blocks_of_a_crowded_bucket_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(dict(enumerate(texts)))
 
 
+def test_texts_of_a_crowd_meet_only_those_they_may_link_with(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    met, across = [], near_dedup._across
+    monkeypatch.setattr(near_dedup, "_across", lambda open_, *rest: met.append(open_.count()) or across(open_, *rest))
+    base = prose(50, 300)
+    texts = [base, *(edited(base, 8, k) for k in range(150))]  # too far from the base for a link, and farther from each other
+    texts += [edited(text, 1, 200 + k) for k, text in enumerate(texts[-5:])]  # but these link with one text each
+    found = near_dedup.near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(dict(enumerate(texts)))
+    assert sum(met) < 2 * len(texts)
+
+
 def test_components_equal_union_find(spark):
     draw = random.Random(3)
     links = [(draw.randrange(400), draw.randrange(400)) for _ in range(300)] + [(k, k + 1) for k in range(1000, 1100)]
